@@ -112,17 +112,20 @@ def precursor_parts(
     i_keys = ["i_entity", "i_value", "e0", "e1"]
     hit_p = matched.select(*p_keys).distinct()
     hit_i = matched.select(*i_keys).distinct()
-    lonely = pr.join(hit_p, _null_safe(pr, hit_p, p_keys), "left_anti")
-    missed = iv.join(hit_i, _null_safe(iv, hit_i, i_keys), "left_anti")
+    lonely = _join_null_safe(pr, hit_p, p_keys, "left_anti")
+    missed = _join_null_safe(iv, hit_i, i_keys, "left_anti")
     return PrecursorParts(matched, lonely, missed, pr, iv)
 
 
-def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]):
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on keys where NULL equals NULL; the right side's keys are dropped."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = None
     for k in keys:
-        c = left[k].eqNullSafe(right[k])
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = c if cond is None else cond & c
-    return cond
+    out = left.join(r, cond, how)
+    return out if how in ("left_anti", "left_semi") else out.drop(*[f"_r_{k}" for k in keys])
 
 
 def precursor_detail(parts: PrecursorParts) -> DataFrame:
@@ -217,18 +220,17 @@ def lead_time_by_entity(parts: PrecursorParts) -> DataFrame:
     first_warning = parts.matched.groupBy(*i_keys).agg(
         F.max(minutes_between("p_time", "e1")).alias("_first")
     )
-    iv = parts.intervals.join(first_warning, _null_safe(parts.intervals, first_warning, i_keys), "left")
-    iv = iv.select(F.upper(parts.intervals["i_entity"]).alias("entity"), "_first")
+    iv = _join_null_safe(parts.intervals, first_warning, i_keys, "left")
+    iv = iv.select(F.upper("i_entity").alias("entity"), "_first")
     per_iv = iv.groupBy("entity").agg(
         F.count(F.lit(1)).alias("intervals"),
         F.count("_first").alias("detected"),
         F.avg("_first").alias("mean_first_warning_minutes"),
     )
-    lonely = parts.lonely_warnings.select(*p_keys).withColumn("_lonely", F.lit(1))
-    lonely_keys = lonely.groupBy(*p_keys).agg(F.count(F.lit(1)).alias("_copies"))
-    pr = parts.warnings.join(lonely_keys, _null_safe(parts.warnings, lonely_keys, p_keys), "left")
+    lonely_keys = parts.lonely_warnings.groupBy(*p_keys).agg(F.count(F.lit(1)).alias("_copies"))
+    pr = _join_null_safe(parts.warnings, lonely_keys, p_keys, "left")
     per_pr = pr.select(
-        F.upper(parts.warnings["p_entity"]).alias("entity"),
+        F.upper("p_entity").alias("entity"),
         F.col("_copies").isNotNull().alias("_false"),
     ).groupBy("entity").agg(
         F.count(F.lit(1)).alias("predictions"), F.count_if("_false").alias("false_alarms")
