@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from plantline.operators.series import (
     DEFAULT_ROWS_PER_BUCKET,
     approx_median,
+    join_null_safe,
     lower_median,
     with_previous,
 )
@@ -88,7 +89,7 @@ def find_gaps(
     end a gap. Nothing is filled. The threshold table is one row per series."""
     t = thresholds.select(*by, "threshold_ns")
     if by:
-        joined = deltas.join(t, list(by))
+        joined = join_null_safe(deltas, t, list(by))
     else:
         # a single threshold row: broadcasting it is bounded
         one = F.lit(1).alias("_one")
@@ -134,7 +135,7 @@ def fill_gaps(
     paired = paired.withColumn("_d", (F.col(time) - F.col(f"_p_{time}")) * F.lit(1000))
     med = lower_median(paired.where(F.col("_d").isNotNull()), by, "_d", name="_med")
     gaps = (
-        paired.join(med.select(*by, "_med"), list(by))
+        join_null_safe(paired, med.select(*by, "_med"), list(by))
         .where((F.col("_med") > 0) & (F.col("_d") >= F.col("_med") * F.lit(factor)))
     )
     step = (F.col("_med") / F.lit(1000)).cast("long")

@@ -33,6 +33,21 @@ def _keys(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
     return df.withColumn(_SERIES, F.lit(0)), [_SERIES]
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with NULL equal to NULL; the right side's copies of
+    the keys are dropped. Spark plans ``<=>`` keys as an equi-join."""
+    renamed = {k: f"_rk_{i}" for i, k in enumerate(keys)}
+    r = right.select(*[F.col(c).alias(renamed.get(c, c)) for c in right.columns])
+    cond = None
+    for k, rk in renamed.items():
+        c = F.col(k).eqNullSafe(F.col(rk))
+        cond = c if cond is None else cond & c
+    out = left.join(r, cond, how)
+    if how in ("left_anti", "left_semi", "anti", "semi", "leftanti", "leftsemi"):
+        return out
+    return out.drop(*renamed.values())
+
+
 def _as_long(df: DataFrame, time: str) -> Column:
     dtype = df.schema[time].dataType
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
@@ -74,8 +89,7 @@ def with_previous(
         F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) / pieces)).alias("_width"),
     )
     rows = (
-        df.withColumn(_T, t)
-        .join(stats, keys)
+        join_null_safe(df.withColumn(_T, t), stats, keys)
         .withColumn(_BUCKET, F.floor((F.col(_T) - F.col("_t0")) / F.col("_width")))
         .drop("_t0", "_width")
     )
@@ -91,7 +105,7 @@ def with_previous(
         _BUCKET,
         F.lag("_last").over(Window.partitionBy(*keys).orderBy(_BUCKET)).alias("_prev_last"),
     )
-    out = rows.join(last, [*keys, _BUCKET], "left")
+    out = join_null_safe(rows, last, [*keys, _BUCKET], "left")
     first = F.col("_rn") == 1
     out = out.withColumns(
         {
@@ -122,11 +136,11 @@ def lower_median(
     Returns ``by`` columns, ``n`` and ``name``; series without values give no
     row.
 
-    A mergeable quantile sketch brackets the median between two values whose
-    ranks are within ``3n/accuracy`` of it. One more pass counts the values
-    below the bracket and histograms the few inside it, so no task ever holds
-    a whole series. A series whose bracket misses (never expected) is redone
-    with its full range as the bracket.
+    A mergeable quantile sketch (rank error at most ``n/accuracy``) brackets
+    the median between the values at ranks ``n/2 -+ 3n/accuracy``. One more
+    grouped pass counts the values below the bracket in a single group and
+    histograms the few distinct values inside it; a running count over that
+    small histogram finds the exact rank. No task ever holds a whole series.
     """
     df, keys = _keys(df, by)
     vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
@@ -135,8 +149,6 @@ def lower_median(
     bounds = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("_v", [q_lo, q_hi], accuracy).alias("_q"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
     )
     bounds = bounds.select(
         *keys,
@@ -144,43 +156,55 @@ def lower_median(
         F.ceil(F.col("n") / F.lit(2)).alias("_k"),
         F.col("_q")[0].alias("_lo"),
         F.col("_q")[1].alias("_hi"),
-        "_min",
-        "_max",
     )
-    first = _kth_in_band(vals, bounds, keys)
-    missed = bounds.join(first.select(*keys), keys, "left_anti")
-    second = _kth_in_band(
-        vals,
-        missed.withColumn("_lo", F.col("_min")).withColumn("_hi", F.col("_max")),
-        keys,
+    j = join_null_safe(vals, bounds, keys).where(F.col("_v") <= F.col("_hi"))
+    # values below the bracket share the NULL bucket, which sorts first
+    hist = j.groupBy(*keys, "n", "_k", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_b")).agg(
+        F.count(F.lit(1)).alias("_c")
     )
-    result = first.unionByName(second)
-    if not by:
-        result = result.drop(_SERIES)
-    return result.withColumnRenamed("_median", name)
-
-
-def _kth_in_band(vals: DataFrame, bounds: DataFrame, keys: list[str]) -> DataFrame:
-    """The k-th smallest value per series when it lies in [lo, hi]."""
-    b = bounds.select(*keys, "n", "_k", "_lo", "_hi")
-    j = vals.join(b, keys)
-    below = j.groupBy(*keys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    band = (
-        j.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        .groupBy(*keys, "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*keys).orderBy(F.col("_b").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, 0
     )
-    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    band = band.withColumn("_cum", F.sum("_c").over(w))
-    found = (
-        band.join(below, keys)
-        .join(b.select(*keys, "n", "_k"), keys)
-        .where(F.col("_below") < F.col("_k"))
-        .where(F.col("_below") + F.col("_cum") >= F.col("_k"))
+    hist = hist.withColumn("_cum", F.sum("_c").over(w))
+    result = (
+        hist.where(F.col("_b").isNotNull() & (F.col("_cum") >= F.col("_k")))
         .groupBy(*keys, "n")
-        .agg(F.min("_v").alias("_median"))
+        .agg(F.min("_b").alias(name))
+    )
+    return result.drop(_SERIES) if not by else result
+
+
+def preceding_total(
+    df: DataFrame,
+    by: Sequence[str],
+    position: str,
+    value: str,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    name: str = "preceding",
+) -> DataFrame:
+    """Add the sum of ``value`` over the rows of the same series with a
+    smaller ``position`` (a dense integer such as a line number).
+
+    Positions are cut into fixed runs of ``rows_per_bucket``; a running sum
+    inside each run is offset by the totals of the earlier runs, which come
+    from a table with one row per run. No task sees more than one run.
+    """
+    df, keys = _keys(df, by)
+    rows = df.withColumn(_BUCKET, F.floor(F.col(position) / F.lit(rows_per_bucket)))
+    w = (
+        Window.partitionBy(*keys, _BUCKET)
+        .orderBy(position)
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    return found
+    rows = rows.withColumn("_inside", F.coalesce(F.sum(value).over(w), F.lit(0)))
+    runs = rows.groupBy(*keys, _BUCKET).agg(F.sum(value).alias("_run"))
+    before = (
+        Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    runs = runs.select(*keys, _BUCKET, F.coalesce(F.sum("_run").over(before), F.lit(0)).alias("_offset"))
+    out = join_null_safe(rows, runs, [*keys, _BUCKET])
+    out = out.withColumn(name, F.col("_offset") + F.col("_inside")).drop("_offset", "_inside", _BUCKET)
+    return out.drop(_SERIES) if not by else out
 
 
 def approx_median(df: DataFrame, by: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plantline.operators import gaps as G
 from plantline.operators import readings as R
-from plantline.session import read_table, use_utc
+from plantline.session import materialize, read_table, use_utc
 from plantline.sinks.csv import write_csv
 
 # Names given to the time-shifted copies of the busiest machine.
@@ -107,7 +107,8 @@ def gap_threshold(spark: SparkSession, folder: str) -> DataFrame:
 
 def gaps_per_entity(spark: SparkSession, folder: str) -> DataFrame:
     """Readings that end a gap longer than their machine's threshold."""
-    d = _deltas(spark, folder)
+    # the deltas feed both the thresholds and the gap filter
+    d = materialize(_deltas(spark, folder))
     return G.find_gaps(d, G.gap_threshold(d)).select(*_DELTA_COLUMNS, "threshold_ns")
 
 
@@ -118,14 +119,14 @@ def approx_gap_threshold(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_gaps_per_entity(spark: SparkSession, folder: str) -> DataFrame:
     """Readings that end a gap, with approximate per-machine thresholds."""
-    d = _deltas(spark, folder)
+    d = materialize(_deltas(spark, folder))
     return G.find_gaps(d, G.gap_threshold(d, exact=False)).select(*_DELTA_COLUMNS)
 
 
 def detect_sampling_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Readings that end a gap when the whole table is one series."""
     r = _readings(spark, folder).select("source_file", "line_no", "entity", "time")
-    d = G.time_deltas(r.where(F.col("time").isNotNull()), by=())
+    d = materialize(G.time_deltas(r.where(F.col("time").isNotNull()), by=()))
     return G.find_gaps(d, G.gap_threshold(d, by=()), by=()).select(*_DELTA_COLUMNS)
 
 

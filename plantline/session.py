@@ -52,3 +52,14 @@ def shared_folder(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared folder."""
     return os.path.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used where one intermediate feeds several later steps: they read the
+    written copy instead of recomputing its shuffles, and the lineage is cut,
+    so losing an executor later does not redo the work before this point.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
