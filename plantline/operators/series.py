@@ -181,28 +181,29 @@ def preceding_total(
     value: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     name: str = "preceding",
+    group_order: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the sum of ``value`` over the rows of the same series with a
-    smaller ``position`` (a dense integer such as a line number).
+    """Add the sum of ``value`` over the earlier rows of the same series.
 
-    Positions are cut into fixed runs of ``rows_per_bucket``; a running sum
-    inside each run is offset by the totals of the earlier runs, which come
-    from a table with one row per run. No task sees more than one run.
+    Rows are ordered by ``group_order`` columns and then ``position``, a dense
+    integer such as a line number (for example by file, then line). Positions
+    are cut into fixed runs of ``rows_per_bucket``; a running sum inside each
+    run is offset by the totals of the earlier runs, which come from a table
+    with one row per run. No task sees more than one run.
     """
     df, keys = _keys(df, by)
     rows = df.withColumn(_BUCKET, F.floor(F.col(position) / F.lit(rows_per_bucket)))
-    w = (
-        Window.partitionBy(*keys, _BUCKET)
-        .orderBy(position)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    run_keys = [*keys, *group_order, _BUCKET]
+    w = Window.partitionBy(*run_keys).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_inside", F.coalesce(F.sum(value).over(w), F.lit(0)))
-    runs = rows.groupBy(*keys, _BUCKET).agg(F.sum(value).alias("_run"))
+    runs = rows.groupBy(*run_keys).agg(F.sum(value).alias("_run"))
     before = (
-        Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*keys)
+        .orderBy(*group_order, _BUCKET)
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    runs = runs.select(*keys, _BUCKET, F.coalesce(F.sum("_run").over(before), F.lit(0)).alias("_offset"))
-    out = join_null_safe(rows, runs, [*keys, _BUCKET])
+    runs = runs.select(*run_keys, F.coalesce(F.sum("_run").over(before), F.lit(0)).alias("_offset"))
+    out = join_null_safe(rows, runs, run_keys)
     out = out.withColumn(name, F.col("_offset") + F.col("_inside")).drop("_offset", "_inside", _BUCKET)
     return out.drop(_SERIES) if not by else out
 

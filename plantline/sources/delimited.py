@@ -28,7 +28,7 @@ from plantline.functions.cells import (
 )
 
 # A decimal number with a point, as cells look after the numeric hook.
-POINT_NUMBER_PATTERN = r"^-?\d+(\.\d+)?([Ee][+-]?\d+)?$"
+POINT_NUMBER_PATTERN = r"^-?\d+(\.\d+)?([Ee][+-]0?\d+)?$"
 
 
 @dataclass(frozen=True)
@@ -112,29 +112,101 @@ def typed_lines(lines: DataFrame, columns: Mapping[str, str], dialect: Dialect)
     for a good line, else the first of ``field_count`` (another width than
     the header), ``bad_time`` (a time cell that does not parse) and
     ``bad_value`` (any other non-empty cell that does not convert).
+
+    Cells, converted values and failure flags are built in separate
+    projections, so every expression stays small even for wide layouts and
+    each cell is hooked and converted once.
     """
+    if dialect.header_names is not None:
+        return _typed_declared(lines, columns, dialect)
     df = with_fields(lines, dialect)
-    cells = {n: cell(n, dialect) for n in columns}
-    values = {n: convert(cells[n], t, dialect) for n, t in columns.items()}
-    bad_time = F.lit(False)
-    bad_value = F.lit(False)
-    for n, t in columns.items():
-        failed = cells[n].isNotNull() & values[n].isNull()
-        if t == "timestamp":
-            bad_time = bad_time | failed
-        elif t != "string":
-            bad_value = bad_value | failed
+    names = list(columns)
+    slot = {n: f"_c{i}" for i, n in enumerate(names)}
+    conv = {n: f"_v{i}" for i, n in enumerate(names)}
+    base = [c for c in lines.columns]
     width_ok = F.coalesce(F.size("_fields") == F.size("_header"), F.lit(False))
+    df = df.select(*base, width_ok.alias("_width_ok"), *[cell(n, dialect).alias(slot[n]) for n in names])
+    df = df.select(
+        *base,
+        "_width_ok",
+        *[F.col(slot[n]) for n in names],
+        *[convert(F.col(slot[n]), t, dialect).alias(conv[n]) for n, t in columns.items()],
+    )
+
+    def failed(n: str) -> Column:
+        return F.col(slot[n]).isNotNull() & F.col(conv[n]).isNull()
+
+    times = [failed(n) for n, t in columns.items() if t == "timestamp"]
+    others = [failed(n) for n, t in columns.items() if t not in ("timestamp", "string")]
+    bad_time = F.array_contains(F.array(*times), True) if times else F.lit(False)
+    bad_value = F.array_contains(F.array(*others), True) if others else F.lit(False)
     reason = (
-        F.when(~width_ok, F.lit("field_count"))
+        F.when(~F.col("_width_ok"), F.lit("field_count"))
         .when(bad_time, F.lit("bad_time"))
         .when(bad_value, F.lit("bad_value"))
     )
-    return df.select(
-        *[c for c in lines.columns],
-        *[values[n].alias(n) for n in columns],
-        reason.alias("reason"),
+    return df.select(*base, *[F.col(conv[n]).alias(n) for n in names], reason.alias("reason"))
+
+
+def _typed_declared(lines: DataFrame, columns: Mapping[str, str], dialect: Dialect) -> DataFrame:
+    """``typed_lines`` for a declared header: every line is data and columns
+    sit at fixed positions.
+
+    Wide layouts (dozens of columns) are converted with array functions, one
+    conversion per type over all cells, so the generated code stays small
+    whatever the width. The hook is called with the name ``*``.
+    """
+    declared = list(dialect.header_names or ())
+    pos = {n: declared.index(n) for n in columns}
+    fields = split_quoted(strip_bom("line"), dialect.sep, dialect.quote)
+    tokens = list(dialect.null_tokens)
+    base = [c for c in lines.columns]
+    df = lines.select(
+        *base,
+        (F.size(fields) == F.lit(len(declared))).alias("_width_ok"),
+        F.transform(fields, lambda x: F.when(~x.isin(tokens), dialect.hook("*", x))).alias("_cells"),
+    )
+    array_types = sorted({t for t in columns.values() if t not in ("string", "timestamp")})
+
+    def converter(t: str):
+        return lambda x: convert(x, t, dialect)
+
+    def cell_failed(z: Column) -> Column:
+        return z["m"] & z["c"].isNotNull() & z["v"].isNull()
+
+    df = df.select(
+        "*", *[F.transform("_cells", converter(t)).alias(f"_arr_{t}") for t in array_types]
+    )
+
+    def at(arr: str, n: str) -> Column:
+        return F.try_element_at(F.col(arr), F.lit(pos[n] + 1))
+
+    values = {}
+    for n, t in columns.items():
+        if t == "string":
+            values[n] = at("_cells", n)
+        elif t == "timestamp":
+            values[n] = convert(at("_cells", n), t, dialect)
+        else:
+            values[n] = at(f"_arr_{t}", n)
+    times = [at("_cells", n).isNotNull() & values[n].isNull() for n, t in columns.items() if t == "timestamp"]
+    bad_time = F.array_contains(F.array(*times), True) if times else F.lit(False)
+    bad_value = F.lit(False)
+    for t in array_types:
+        # one pass over (cell, value, is-this-type) per line, even when the
+        # check is inlined into a filter
+        typed_at = {pos[n] for n, tt in columns.items() if tt == t}
+        mask = F.array(*[F.lit(i in typed_at) for i in range(len(declared))])
+        zipped = F.arrays_zip(
+            F.col("_cells").alias("c"), F.col(f"_arr_{t}").alias("v"), mask.alias("m")
+        )
+        bad_value = bad_value | F.exists(zipped, cell_failed)
+    reason = (
+        F.when(~F.col("_width_ok"), F.lit("field_count"))
+        .when(bad_time, F.lit("bad_time"))
+        .when(bad_value, F.lit("bad_value"))
     )
+    return df.select(*base, *[values[n].alias(n) for n in columns], reason.alias("reason"))
 
 
 def scan_delimited(
