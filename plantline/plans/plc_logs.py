@@ -315,3 +315,25 @@ def run_compact_job(lines: DataFrame, out: str, max_bytes: int = S.DEFAULT_MAX_B
     parts = S.compact_parts(lines, max_bytes)
     S.write_compacted(lines, parts, out)
     return parts
+
+
+def merge_coverage(
+    spark: SparkSession,
+    lines: DataFrame,
+    entity_map: DataFrame,
+    target: str,
+    strict: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """Ingest one batch of PLC files and upsert its coverage statistics into
+    the maintained table at ``target``, keyed by (file, signal).
+
+    A new key is inserted and an existing key replaced, so running a batch
+    again changes nothing. Returns the new table and its start collisions
+    (``strict`` fails the job on any).
+    """
+    from plantline.streaming.common import upsert
+
+    use_utc(spark)
+    cov = signal_coverage(ingest(lines, M.build_entity_map(entity_map)).rows)
+    table = upsert(spark, target, cov, ["file", "signal"])
+    return table, start_collisions(table, strict)
