@@ -82,6 +82,18 @@ def with_previous(
     stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min(t).alias("_t0"), F.max(t).alias("_t1")
     )
+    largest = stats.agg(F.max("_n")).collect()[0][0] or 0
+    if largest <= rows_per_bucket:
+        # every series fits one task: a plain window per series is enough
+        order = [t] + [F.col(c) for c in tiebreak]
+        w = Window.partitionBy(*keys).orderBy(*order)
+        out = df.withColumns(
+            {
+                **{f"{prefix}{c}": F.lag(c).over(w) for c in carry},
+                "has_prev": F.row_number().over(w) > 1,
+            }
+        )
+        return out.drop(_SERIES) if not by else out
     pieces = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket)))
     stats = stats.select(
         *keys,

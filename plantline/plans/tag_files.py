@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantline.functions.cells import file_name, parse_iso_utc, plain_number, strip_quotes
+from plantline.functions import cells as C
+from plantline.functions.cells import file_name, parse_iso_utc, plain_number
 from plantline.operators import mapping as M
 from plantline.operators.gaps import find_gaps, gap_threshold
 from plantline.operators.series import with_previous
@@ -72,7 +73,7 @@ def readings(lines: DataFrame) -> DataFrame:
         "file_path",
         "line_no",
         parse_iso_utc(F.substring_index("line", ",", 1)).alias("timestamp"),
-        plain_number(strip_quotes(raw_value("line"))).alias("value"),
+        plain_number(C.strip_quotes(raw_value("line"))).alias("value"),
         tag_from_name("file_path").alias("tag"),
     )
     return d.where(F.col("timestamp").isNotNull() & F.col("value").isNotNull())
@@ -126,20 +127,20 @@ def tag_file_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def keep_numeric_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Export lines whose value is a number, with that number."""
     d = data_lines(_lines(spark, folder)).select(
-        "file_path", "line_no", plain_number(strip_quotes(raw_value("line"))).alias("value")
+        "file_path", "line_no", plain_number(C.strip_quotes(raw_value("line"))).alias("value")
     )
     return d.where(F.col("value").isNotNull())
 
 
-def strip_value_quotes(spark: SparkSession, folder: str) -> DataFrame:
+def strip_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Value text of every line with surrounding quotes removed, all or once."""
     raw = raw_value("line")
     return _lines(spark, folder).select(
         "file_path",
         "line_no",
         raw.alias("raw"),
-        strip_quotes(raw).alias("value"),
-        strip_quotes(raw, once=True).alias("once"),
+        C.strip_quotes(raw).alias("value"),
+        C.strip_quotes(raw, once=True).alias("once"),
     )
 
 
@@ -185,7 +186,7 @@ def run_ingest_job(
     r = readings(lines) if numeric_only else data_lines(lines).select(
         "file_path", "line_no",
         parse_iso_utc(F.substring_index("line", ",", 1)).alias("timestamp"),
-        plain_number(strip_quotes(raw_value("line"))).alias("value"),
+        plain_number(C.strip_quotes(raw_value("line"))).alias("value"),
         tag_from_name("file_path").alias("tag"),
     )
     if signal_map is not None:
