@@ -54,7 +54,7 @@ KEPT_COLUMNS = [
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, folder, "plc_log_lines")
+    return L.spread_for_cpu(read_table(spark, folder, "plc_log_lines"))
 
 
 def _lookup(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from plantline.functions.cells import file_name, parse_iso_utc, plain_number
 from plantline.operators import mapping as M
 from plantline.operators.gaps import find_gaps, gap_threshold
 from plantline.operators.series import with_previous
+from plantline.sources import lines as L
 from plantline.session import materialize, read_table, use_utc
 
 # Header line of the exports that have one.
@@ -101,7 +102,7 @@ def sampling_gaps(rows: DataFrame, factor: int = 10) -> DataFrame:
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, folder, "tag_file_lines")
+    return L.spread_for_cpu(read_table(spark, folder, "tag_file_lines"))
 
 
 def _signal_map(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,6 +65,17 @@ PLC_COLUMNS = {
 }
 
 
+def evaluate_once(df: DataFrame, keep: Sequence[str], exprs: Mapping[str, Column]) -> DataFrame:
+    """Select ``keep`` and the named expressions, computed once per row.
+
+    The expressions are produced by a one-row generator, so a later filter on
+    them (say, on the rejection reason) is not copied below them with every
+    split, hook and conversion inlined a second time.
+    """
+    packed = F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))
+    return df.select(*keep, F.inline(packed))
+
+
 def with_fields(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """Data lines with their ``_fields`` and their file's ``_header`` names.
 
@@ -145,7 +156,7 @@ def typed_lines(lines: DataFrame, columns: Mapping[str, str], dialect: Dialect)
         .when(bad_time, F.lit("bad_time"))
         .when(bad_value, F.lit("bad_value"))
     )
-    return df.select(*base, *[F.col(conv[n]).alias(n) for n in names], reason.alias("reason"))
+    return evaluate_once(df, base, {**{n: F.col(conv[n]) for n in names}, "reason": reason})
 
 
 def _typed_declared(lines: DataFrame, columns: Mapping[str, str], dialect: Dialect) -> DataFrame:
@@ -206,7 +217,7 @@ def _typed_declared(lines: DataFrame, columns: Mapping[str, str], dialect: Diale
         .when(bad_time, F.lit("bad_time"))
         .when(bad_value, F.lit("bad_value"))
     )
-    return df.select(*base, *[values[n].alias(n) for n in columns], reason.alias("reason"))
+    return evaluate_once(df, base, {**{n: values[n] for n in columns}, "reason": reason})
 
 
 def scan_delimited(
