@@ -22,6 +22,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantline.operators.series import join_null_safe
+
 # Distance reported when there is nothing to match.
 NO_MATCH_DISTANCE = 2147483647
 
@@ -59,6 +61,7 @@ def nearest(
     chunk_size: int = DEFAULT_CHUNK_SIZE,
     broadcast_candidates: int = DEFAULT_BROADCAST_CANDIDATES,
     salts: int = DEFAULT_SALTS,
+    group_col: str | None = None,
 ) -> DataFrame:
     """Nearest candidate of every distinct source value.
 
@@ -66,42 +69,57 @@ def nearest(
     (smaller wins ties). Returns ``source, match, distance``; a NULL source or
     an empty candidate list gives ``('', 2147483647)``. Texts are compared in
     lower case when ``ignore_case``; the match keeps its original text.
+
+    With ``group_col`` (present in both inputs), sources are matched only to
+    candidates of their own group, and the result keeps the group column:
+    several independent searches then share one pass.
     """
     norm = F.lower if ignore_case else (lambda c: c)
+    group = [group_col] if group_col else []
     cands = candidates.where(F.col(candidate_col).isNotNull()).select(
+        *group,
         F.col(rank_col).cast("bigint").alias("rank"),
         norm(F.col(candidate_col)).alias("key"),
         F.col(candidate_col).alias("text"),
     )
-    n = cands.count()
-    chunks = max(1, math.ceil(n / chunk_size))
+    # candidate counts per group: a handful of rows, used to size the chunks
+    counts = {tuple(r[:-1]): r[-1] for r in cands.groupBy(*group).count().collect()}
+    total = sum(counts.values())
+    chunks_of = {g: max(1, math.ceil(n / chunk_size)) for g, n in counts.items()}
+    if group_col:
+        chunks = F.lit(1)
+        for g, c in chunks_of.items():
+            chunks = F.when(F.col(group_col).eqNullSafe(F.lit(g[0])), F.lit(c)).otherwise(chunks)
+    else:
+        chunks = F.lit(chunks_of.get((), 1))
     arrays = (
-        cands.withColumn("_chunk", F.pmod(F.xxhash64("text"), F.lit(chunks)))
-        .groupBy("_chunk")
+        cands.withColumn("_chunk", F.pmod(F.xxhash64("text"), chunks))
+        .groupBy(*group, "_chunk")
         .agg(F.array_sort(F.collect_list(F.struct("rank", "key", "text"))).alias("_cands"))
     )
-    src = sources.select(F.col(source_col).alias("source")).distinct()
-    src = src.select("source", norm(F.col("source")).alias("_skey"))
-    spread = src.select("*", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("_chunk"))
-    if n <= broadcast_candidates:
-        joined = spread.join(F.broadcast(arrays), "_chunk")
+    src = sources.select(*group, F.col(source_col).alias("source")).distinct()
+    src = src.select(*group, "source", norm(F.col("source")).alias("_skey"))
+    spread = src.where(F.col("_skey").isNotNull()).select(
+        "*", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("_chunk")
+    )
+    if total <= broadcast_candidates:
+        joined = join_null_safe(spread, F.broadcast(arrays), [*group, "_chunk"])
     else:
         salted = spread.withColumn("_salt", F.pmod(F.xxhash64("_skey"), F.lit(salts)))
         copies = arrays.select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
-        joined = salted.join(copies, ["_chunk", "_salt"])
-    best = joined.where(F.col("_skey").isNotNull()).select(
-        "source", _fold(F.col("_skey"), F.col("_cands")).alias("_best")
-    )
+        joined = join_null_safe(salted, copies, [*group, "_chunk", "_salt"])
+    best = joined.select(*group, "source", _fold(F.col("_skey"), F.col("_cands")).alias("_best"))
     best_of = F.struct(
         F.col("_best.d").alias("d"), F.col("_best.rank").alias("rank"), F.col("_best.text").alias("text")
     )
-    per_source = best.groupBy(F.col("source").alias("_src")).agg(F.min(best_of).alias("_m"))
-    out = src.join(per_source, F.col("source").eqNullSafe(F.col("_src")), "left").select(
+    per_source = best.groupBy(*group, "source").agg(F.min(best_of).alias("_m"))
+    out = join_null_safe(src, per_source, [*group, "source"], "left")
+    return out.select(
+        *group,
         "source",
         F.coalesce(F.col("_m.text"), F.lit("")).alias("match"),
         F.coalesce(F.col("_m.d"), F.lit(NO_MATCH_DISTANCE)).cast("int").alias("distance"),
     )
-    return out
 
 
 def ranked_candidates(df: DataFrame, text: Column, order_col: str = "line_no") -> DataFrame:
@@ -129,33 +147,53 @@ def match_catalogs(
 
     Returns one row per source row and direction: ``direction, line_no,
     source_tag, source_description`` and per kind the match and its distance.
+    The six searches (two directions, three kinds) run as one grouped search.
     """
 
     def both(tag: str, descr: str) -> Column:
         return F.concat(F.col(tag), F.lit(sep), F.col(descr))
 
+    directions = (("left_to_right", left, right), ("right_to_left", right, left))
+    kinds = ("tag", "description", "both")
+
+    def texts(tag: str, descr: str) -> list[Column]:
+        return [F.col(tag), F.col(descr), both(tag, descr)]
+
+    source_rows = []
+    candidate_rows = []
+    for direction, (st, sd), (ct, cd) in directions:
+        for kind, s_text, c_text in zip(kinds, texts(st, sd), texts(ct, cd)):
+            g = F.lit(f"{direction}/{kind}").alias("_group")
+            source_rows.append(catalog.select(g, s_text.alias("_source")))
+            candidate_rows.append(catalog.select(g, c_text.alias("_text"), F.col(order_col).alias("_o")))
+    sources = _union(source_rows)
+    ranked = (
+        _union(candidate_rows)
+        .where(F.col("_text").isNotNull())
+        .groupBy("_group", "_text")
+        .agg(F.min("_o").alias("_rank"))
+    )
+    best = nearest(
+        sources, "_source", ranked, "_text", "_rank", ignore_case, group_col="_group", **kwargs
+    )
+
     out = None
-    for direction, (st, sd), (ct, cd) in (
-        ("left_to_right", left, right),
-        ("right_to_left", right, left),
-    ):
-        rows = catalog.select(
+    names = {"tag": ("match_tag", "tag_distance"), "description": ("match_description", "descr_distance"),
+             "both": ("match_both", "both_distance")}
+    for direction, (st, sd), _ in directions:
+        result = catalog.select(
             F.lit(direction).alias("direction"),
             F.col(order_col).alias("line_no"),
             F.col(st).alias("source_tag"),
             F.col(sd).alias("source_description"),
             both(st, sd).alias("_source_both"),
         )
-        result = rows
-        for kind, source, cand, m, d in (
-            ("tag", "source_tag", F.col(ct), "match_tag", "tag_distance"),
-            ("description", "source_description", F.col(cd), "match_description", "descr_distance"),
-            ("both", "_source_both", both(ct, cd), "match_both", "both_distance"),
-        ):
-            ranked = ranked_candidates(catalog, cand, order_col)
-            best = nearest(rows, source, ranked, "text", "rank", ignore_case, **kwargs)
-            best = best.select(F.col("source").alias(f"_k_{kind}"), F.col("match").alias(m), F.col("distance").alias(d))
-            result = result.join(best, result[source].eqNullSafe(best[f"_k_{kind}"]), "left").drop(f"_k_{kind}")
+        for kind, source in zip(kinds, ("source_tag", "source_description", "_source_both")):
+            m, d = names[kind]
+            found = best.where(F.col("_group") == f"{direction}/{kind}").select(
+                F.col("source").alias(source), F.col("match").alias(m), F.col("distance").alias(d)
+            )
+            result = join_null_safe(result, found, [source], "left")
         result = result.select(
             "direction",
             "line_no",
@@ -170,3 +208,10 @@ def match_catalogs(
         )
         out = result if out is None else out.unionByName(result)
     return out
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

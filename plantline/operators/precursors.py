@@ -8,7 +8,7 @@ nothing (false alarms) and intervals that no warning matched (missed events),
 as a full outer join would.
 
 The join is done on (machine, time bucket): intervals are spread over the
-hour buckets they cover, warnings fall in one bucket each. Every task then
+day buckets they cover, warnings fall in one bucket each. Every task then
 pairs a bucket's warnings with the few intervals covering it, however many
 rows one machine has, and each (warning, interval) pair is met exactly once.
 Unmatched rows are found by anti joins on the row values, so repeated rows
@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from plantline.functions.cells import minutes_between
 from plantline.operators.series import DEFAULT_ROWS_PER_BUCKET, with_previous
+from plantline.session import materialize
 
-# Width of the time buckets of the interval join, in microseconds (one hour).
-DEFAULT_BUCKET_MICROS = 3_600_000_000
+# Width of the time buckets of the interval join, in microseconds (one day).
+DEFAULT_BUCKET_MICROS = 86_400_000_000
 
 DETAIL_COLUMNS = ["entity", "pred_time", "event_time", "minutes_before", "prediction", "event"]
 
@@ -75,7 +76,12 @@ class PrecursorParts:
 def precursor_parts(
     intervals: DataFrame, preds: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICROS
 ) -> PrecursorParts:
-    """Match warnings to intervals on lower-cased entity and ``e0 < t <= e1``."""
+    """Match warnings to intervals on lower-cased entity and ``e0 < t <= e1``.
+
+    The intervals and the matched pairs each feed several outputs, so they
+    are written once to the shared checkpoint folder and read from there.
+    """
+    intervals = materialize(intervals)
     iv = intervals.select(
         F.col("entity").alias("i_entity"),
         F.col("value").alias("i_value"),
@@ -103,7 +109,7 @@ def precursor_parts(
         F.lower("p_entity").alias("_ek"),
         F.floor(F.unix_micros("p_time") / b).alias("_b"),
     )
-    matched = (
+    matched = materialize(
         pr_b.join(iv_b, ["_ek", "_b"])
         .where((F.col("e0") < F.col("p_time")) & (F.col("p_time") <= F.col("e1")))
         .drop("_ek", "_b")

@@ -151,6 +151,8 @@ def sampling_gaps(rows: DataFrame, factor: int = 10) -> DataFrame:
         .agg(F.min(F.struct("file_path", "line_no")).alias("_f"))
         .select(*series, "time", "_f.file_path", "_f.line_no")
     )
+    # parsed once: the series sizing and the window both read it
+    firsts = materialize(firsts)
     paired = with_previous(firsts, by=series, time="time", carry=["time"], prefix="_p_")
     deltas = paired.withColumn(
         "delta_ns", ((F.unix_micros("time") - F.unix_micros("_p_time")) * F.lit(1000)).cast("long")

@@ -88,6 +88,8 @@ def sampling_gaps(rows: DataFrame, factor: int = 10) -> DataFrame:
         .agg(F.min(F.struct("file_path", "line_no")).alias("_f"))
         .select("tag", "timestamp", "_f.file_path", "_f.line_no")
     )
+    # parsed once: the series sizing and the window both read it
+    firsts = materialize(firsts)
     paired = with_previous(firsts, by=["tag"], time="timestamp", carry=["timestamp"], prefix="_p_")
     deltas = paired.withColumn(
         "delta_ns",

@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantline.operators.mapping import broadcast_if_small
 from plantline.functions.cells import (
     DAY_FIRST_FORMAT,
     decimal_comma_hook,
@@ -27,6 +28,9 @@ from plantline.functions.cells import (
     strip_bom,
 )
 
+# Largest number of files whose header rows are broadcast to the line scan.
+MAX_BROADCAST_FILES = 500_000
+
 # A decimal number with a point, as cells look after the numeric hook.
 POINT_NUMBER_PATTERN = r"^-?\d+(\.\d+)?([Ee][+-]0?\d+)?$"
 
@@ -90,6 +94,9 @@ def with_fields(lines: DataFrame, dialect: Dialect) -> DataFrame:
     headers = lines.where(F.col("line_no") == 0).select(
         F.col("file_path").alias("_hp"), fields.alias("_header")
     )
+    # one small row per file: broadcast after a size check, so the lines
+    # are not shuffled by file; a huge file count falls back to a shuffle join
+    headers = broadcast_if_small(headers, MAX_BROADCAST_FILES)
     data = lines.where(F.col("line_no") >= 1).select("*", fields.alias("_fields"))
     return data.join(headers, data["file_path"] == headers["_hp"], "left").drop("_hp")
 

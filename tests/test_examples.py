@@ -248,3 +248,14 @@ def test_read_lines_numbers_every_file(spark, scratch_dir):
     got = sorted((r.file_path.split("/")[-1], r.line_no, r.line) for r in L.read_lines(spark, f"{scratch_dir}/tree").collect())
     assert got == [("a_1.csv", 0, "h"), ("a_1.csv", 1, "1"), ("a_1.csv", 2, ""), ("a_1.csv", 3, "3"),
                    ("b+c_2.csv", 0, "h"), ("b+c_2.csv", 1, "x")]
+
+
+def test_compaction_in_ranges_matches_one_range(spark):
+    sizes = [4, 4, 4, 9, 2, 7, 1, 1, 12, 3, 3]
+    rows = []
+    for i, n in enumerate(sizes):
+        rows += [(f"f{i:02d}", 0, "hdr"), (f"f{i:02d}", 1, "x" * n)]
+    many = spark.createDataFrame(rows, "file_path string, line_no long, line string")
+    one = sorted(tuple(r) for r in S.compact_parts(many, 10).collect())
+    ranged = sorted(tuple(r) for r in S.compact_parts(many, 10, files_per_chunk=3).collect())
+    assert one == ranged
