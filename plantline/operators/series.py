@@ -82,6 +82,11 @@ def with_previous(
     stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min(t).alias("_t0"), F.max(t).alias("_t1")
     )
+    # one small row per series, kept so the size check and the bucket sizing
+    # below read it instead of scanning the input twice
+    from plantline.session import materialize
+
+    stats = materialize(stats)
     largest = stats.agg(F.max("_n")).collect()[0][0] or 0
     if largest <= rows_per_bucket:
         # every series fits one task: a plain window per series is enough

@@ -70,7 +70,7 @@ def readings(lines: DataFrame) -> DataFrame:
     Lines with an unreadable time or a missing or non-numeric value are
     dropped.
     """
-    d = data_lines(lines).select(
+    d = L.spread_for_cpu(data_lines(lines)).select(
         "file_path",
         "line_no",
         parse_iso_utc(F.substring_index("line", ",", 1)).alias("timestamp"),
@@ -104,7 +104,7 @@ def sampling_gaps(rows: DataFrame, factor: int = 10) -> DataFrame:
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return L.spread_for_cpu(read_table(spark, folder, "tag_file_lines"))
+    return read_table(spark, folder, "tag_file_lines")
 
 
 def _signal_map(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantline.operators.mapping import broadcast_if_small
+from plantline.sources.lines import spread_for_cpu
 from plantline.functions.cells import (
     DAY_FIRST_FORMAT,
     decimal_comma_hook,
@@ -90,14 +91,14 @@ def with_fields(lines: DataFrame, dialect: Dialect) -> DataFrame:
     fields = split_quoted(strip_bom("line"), dialect.sep, dialect.quote)
     if dialect.header_names is not None:
         names = F.array(*[F.lit(n) for n in dialect.header_names])
-        return lines.select("*", fields.alias("_fields"), names.alias("_header"))
+        return spread_for_cpu(lines).select("*", fields.alias("_fields"), names.alias("_header"))
     headers = lines.where(F.col("line_no") == 0).select(
         F.col("file_path").alias("_hp"), fields.alias("_header")
     )
     # one small row per file: broadcast after a size check, so the lines
     # are not shuffled by file; a huge file count falls back to a shuffle join
     headers = broadcast_if_small(headers, MAX_BROADCAST_FILES)
-    data = lines.where(F.col("line_no") >= 1).select("*", fields.alias("_fields"))
+    data = spread_for_cpu(lines.where(F.col("line_no") >= 1)).select("*", fields.alias("_fields"))
     return data.join(headers, data["file_path"] == headers["_hp"], "left").drop("_hp")
 
 
@@ -179,7 +180,7 @@ def _typed_declared(lines: DataFrame, columns: Mapping[str, str], dialect: Diale
     fields = split_quoted(strip_bom("line"), dialect.sep, dialect.quote)
     tokens = list(dialect.null_tokens)
     base = [c for c in lines.columns]
-    df = lines.select(
+    df = spread_for_cpu(lines).select(
         *base,
         (F.size(fields) == F.lit(len(declared))).alias("_width_ok"),
         F.transform(fields, lambda x: F.when(~x.isin(tokens), dialect.hook("*", x))).alias("_cells"),
