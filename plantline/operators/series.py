@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from plantline.session import materialize
 
 # Target number of rows per time bucket of a series (one sort task each).
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
@@ -84,8 +85,6 @@ def with_previous(
     )
     # one small row per series, kept so the size check and the bucket sizing
     # below read it instead of scanning the input twice
-    from plantline.session import materialize
-
     stats = materialize(stats)
     largest = stats.agg(F.max("_n")).collect()[0][0] or 0
     if largest <= rows_per_bucket:
@@ -139,12 +138,22 @@ def with_previous(
     return out.drop(*drop)
 
 
+# Largest number of values a series may keep inside its median bracket
+# before the bracket is narrowed once more.
+DEFAULT_MAX_BAND = 5_000_000
+
+# Quantile grid used to narrow a bracket that is still too wide.
+DEFAULT_REFINE_GRID = 1_000
+
+
 def lower_median(
     df: DataFrame,
     by: Sequence[str],
     value: str,
     accuracy: int = DEFAULT_MEDIAN_ACCURACY,
     name: str = "median",
+    max_band: int = DEFAULT_MAX_BAND,
+    grid: int = DEFAULT_REFINE_GRID,
 ) -> DataFrame:
     """Exact lower median of ``value`` per series, with the count of values.
 
@@ -156,8 +165,11 @@ def lower_median(
     A mergeable quantile sketch (rank error at most ``n/accuracy``) brackets
     the median between the values at ranks ``n/2 -+ 3n/accuracy``. One more
     grouped pass counts the values below the bracket in a single group and
-    histograms the few distinct values inside it; a running count over that
-    small histogram finds the exact rank. No task ever holds a whole series.
+    histograms the distinct values inside it; a running count over that small
+    histogram finds the exact rank. A series so large that its bracket could
+    hold more than ``max_band`` values first has the bracket narrowed by a
+    grid of quantiles over the bracket's values. No task ever holds a whole
+    series.
     """
     df, keys = _keys(df, by)
     vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
@@ -174,21 +186,64 @@ def lower_median(
         F.col("_q")[0].alias("_lo"),
         F.col("_q")[1].alias("_hi"),
     )
-    j = join_null_safe(vals, bounds, keys).where(F.col("_v") <= F.col("_hi"))
+    # a bracket holds at most about 8n/accuracy values
+    wide = F.col("n") * F.lit(8) > F.lit(max_band) * F.lit(accuracy)
+    bounds = materialize(bounds.withColumn("_wide", wide))
+    if not bounds.where("_wide").limit(1).collect():
+        result = _rank_in_bracket(vals, bounds, keys, name)
+    else:
+        narrowed = _narrow(vals, bounds.where("_wide"), keys, accuracy, grid)
+        result = _rank_in_bracket(vals, bounds.where(~F.col("_wide")), keys, name).unionByName(
+            _rank_in_bracket(vals, narrowed, keys, name)
+        )
+    return result.drop(_SERIES) if not by else result
+
+
+def _rank_in_bracket(vals: DataFrame, bounds: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """The ``_k``-th smallest value of each series, known to lie in [lo, hi]."""
+    b = bounds.select(*keys, "n", "_k", "_lo", "_hi")
+    j = join_null_safe(vals, b, keys).where(F.col("_v") <= F.col("_hi"))
     # values below the bracket share the NULL bucket, which sorts first
-    hist = j.groupBy(*keys, "n", "_k", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_b")).agg(
-        F.count(F.lit(1)).alias("_c")
-    )
+    bucket = F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_b")
+    hist = j.groupBy(*keys, "n", "_k", bucket).agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*keys).orderBy(F.col("_b").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, 0
     )
     hist = hist.withColumn("_cum", F.sum("_c").over(w))
-    result = (
+    return (
         hist.where(F.col("_b").isNotNull() & (F.col("_cum") >= F.col("_k")))
         .groupBy(*keys, "n")
         .agg(F.min("_b").alias(name))
     )
-    return result.drop(_SERIES) if not by else result
+
+
+def _narrow(vals: DataFrame, bounds: DataFrame, keys: list[str], accuracy: int, grid: int) -> DataFrame:
+    """Narrow wide brackets with a grid of quantiles over their values.
+
+    Grid points are accurate to a tenth of their spacing, so two points on
+    each side of the target rank still enclose it; the new bracket holds
+    about ``4 / grid`` of the old one.
+    """
+    b = bounds.select(*keys, "n", "_k", "_lo", "_hi")
+    j = join_null_safe(vals, b, keys)
+    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+    qs = [i / grid for i in range(grid + 1)]
+    stats = j.groupBy(*keys).agg(
+        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
+        F.count_if(inside).alias("_band"),
+        F.percentile_approx(F.when(inside, F.col("_v")), qs, max(accuracy, 10 * grid)).alias("_grid"),
+    )
+    nb = join_null_safe(b, stats, keys)
+    pos = (F.col("_k") - F.col("_below") - F.lit(1)) / F.col("_band") * F.lit(grid)
+    lo_i = F.greatest(F.lit(0), F.floor(pos) - F.lit(2)).cast("int")
+    hi_i = F.least(F.lit(grid), F.ceil(pos) + F.lit(2)).cast("int")
+    return nb.select(
+        *keys,
+        "n",
+        "_k",
+        F.element_at("_grid", lo_i + F.lit(1)).alias("_lo"),
+        F.element_at("_grid", hi_i + F.lit(1)).alias("_hi"),
+    )
 
 
 def preceding_total(

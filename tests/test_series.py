@@ -57,6 +57,14 @@ def test_lower_median_is_exact(spark):
     assert got == want
 
 
+def test_narrowed_brackets_give_the_same_median(spark):
+    rnd = random.Random(11)
+    rows = [("big", rnd.randint(0, 10_000)) for _ in range(3000)] + [("tiny", 4), ("tiny", 9)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    got = {r.k: r.median for r in S.lower_median(df, ["k"], "v", accuracy=100, max_band=50, grid=20).collect()}
+    assert got == {"big": lower_median([v for k, v in rows if k == "big"]), "tiny": 4}
+
+
 def test_preceding_total(spark):
     rows = [("a", i, i % 7) for i in range(1, 60)] + [("b", i, 1) for i in range(0, 5)]
     df = spark.createDataFrame(rows, "f string, pos long, b long")
