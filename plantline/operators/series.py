@@ -187,7 +187,7 @@ def lower_median(
         F.col("_q")[1].alias("_hi"),
     )
     # a bracket holds at most about 8n/accuracy values
-    wide = F.col("n") * F.lit(8) > F.lit(max_band) * F.lit(accuracy)
+    wide = F.col("n") * F.lit(8) > F.lit(max_band * accuracy).cast("long")
     bounds = materialize(bounds.withColumn("_wide", wide))
     if not bounds.where("_wide").limit(1).collect():
         result = _rank_in_bracket(vals, bounds, keys, name)
