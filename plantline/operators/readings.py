@@ -244,12 +244,12 @@ def approx_value_quantiles(
     return out.select("entity", "signal", "values", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def approx_distinct_batches(readings: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_distinct_batches(readings: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct batches per entity from an HLL sketch.
 
     The sketch keeps exact coupons while it is small, so counts up to a few
     hundred are exact; beyond that the relative error is about
-    ``1.04 / sqrt(2 ** lg_config_k)`` (1.6% by default).
+    ``1.04 / sqrt(2 ** lg_config_k)`` (0.8% by default).
     """
     return readings.groupBy("entity").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("batch", lg_config_k)).alias("batches")

@@ -85,10 +85,7 @@ def start_precursor_matching(
             before = prev
         if before is not None and mark <= before:
             return
-        detail = P.precursor_analysis(ev.where(F.col("time") <= F.lit(mark)), pr, label)
-        final = detail.where(F.col("event_time") <= F.lit(mark))
-        if before is not None:
-            final = final.where(F.col("event_time") > F.lit(before))
+        final = _final_between(ev, pr, before, mark, label)
         write_batch(final, emitted_path, batch_id)
         mark_row = spark.createDataFrame([(mark,)], "mark timestamp")
         write_batch(mark_row, marks_path, batch_id)
@@ -99,6 +96,38 @@ def start_precursor_matching(
     return writer.start()
 
 
+def _final_between(ev: DataFrame, pr: DataFrame, before, mark, label: str) -> DataFrame:
+    """Detail rows of the intervals whose event time is in (before, mark].
+
+    Only the events after ``before`` are paired, plus, per machine, the
+    events at its last time up to ``before`` (one of them precedes the first
+    new interval); only the warnings that can fall in those intervals are
+    read.
+    """
+    upto = ev.where(F.col("time") <= F.lit(mark))
+    if before is None:
+        window = upto
+    else:
+        last = (
+            upto.where(F.col("time") <= F.lit(before))
+            .groupBy("entity")
+            .agg(F.max("time").alias("_last"))
+        )
+        tied = upto.join(last, "entity").where(F.col("time") == F.col("_last")).drop("_last")
+        window = upto.where(F.col("time") > F.lit(before)).unionByName(tied)
+    intervals = P.inter_event_intervals(window)
+    if before is not None:
+        intervals = intervals.where(F.col("e1") > F.lit(before))
+    earliest = intervals.agg(F.min("e0")).collect()[0][0]
+    warnings = P.warnings(pr, label).where(F.col("time") <= F.lit(mark))
+    if earliest is not None:
+        warnings = warnings.where(F.col("time") > F.lit(earliest))
+    else:
+        warnings = warnings.where(F.lit(False))
+    parts = P.precursor_parts(intervals, warnings)
+    return P.precursor_detail(parts).where(F.col("event_time").isNotNull())
+
+
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
