@@ -259,3 +259,32 @@ def test_compaction_in_ranges_matches_one_range(spark):
     one = sorted(tuple(r) for r in S.compact_parts(many, 10).collect())
     ranged = sorted(tuple(r) for r in S.compact_parts(many, 10, files_per_chunk=3).collect())
     assert one == ranged
+
+
+def test_fill_gaps_interpolates_inside_gaps(spark):
+    secs = [0, 1, 2, 3, 13, 14]
+    vals = [0.0, 1.0, 2.0, 3.0, 13.0, 14.0]
+    r = readings_frame(spark, [(s * 1_000_000, "x", "m", v, 1, "f", i) for i, (s, v) in enumerate(zip(secs, vals))])
+    out = sorted((row.time, row.value, row.filled) for row in G.fill_gaps(r).collect())
+    stand_ins = [(t, v) for t, v, filled in out if filled]
+    assert [t for t, _ in stand_ins] == [s * 1_000_000 for s in range(4, 13)]
+    assert all(abs(v - t / 1_000_000) < 1e-9 for t, v in stand_ins)
+    assert sum(1 for *_, filled in out if not filled) == len(secs)
+
+
+def test_scores_follow_the_counts(spark):
+    from plantline.plans import precursors as jobs
+    from tests.helpers import data_folder
+
+    folder = data_folder("sf0.01")
+    counts = {r.entity: r for r in jobs.lead_time_by_entity(spark, folder).collect()}
+    scores = {r.entity: r for r in jobs.prediction_event_scores(spark, folder).collect()}
+    assert set(scores) == set(counts) | {None}
+    for e, c in counts.items():
+        s = scores[e]
+        if c.predictions:
+            assert abs(s.precision - (c.predictions - c.false_alarms) / c.predictions) < 1e-12
+        if c.intervals:
+            assert abs(s.recall - c.detected / c.intervals) < 1e-12
+    total = scores[None]
+    assert total.predictions == sum(c.predictions for c in counts.values())
