@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from plantline.functions import cells as C
 from plantline.operators import gaps as G

@@ -2,7 +2,6 @@
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from plantline.operators import matching as X
 from plantline.plans import catalogs
