@@ -29,9 +29,11 @@ def read_lines(
 
     Each line keeps its file and its 0-based position in it. Text sources
     carry no row index, so the position is rebuilt from the order of rows in
-    each file's splits: every row gets an increasing id at the scan, then one
-    numbering per file sorts the ids of that file (a shuffle by file, whose
-    work per task is bounded by the file size).
+    each split of a file: rows are numbered inside their split (one split is
+    read by one task, in file order), and each split is offset by the line
+    counts of the earlier splits of its file, from a table with one row per
+    split. A very large file is therefore numbered by many tasks, never by
+    one.
     """
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
     if suffix:
@@ -43,12 +45,37 @@ def read_lines(
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
     )
-    # file paths are URL-encoded in the metadata; keep '+' as it is
-    path = F.url_decode(F.replace(F.regexp_replace("_uri", "^file:(//)?", ""), F.lit("+"), F.lit("%2B")))
-    w = Window.partitionBy("file_path").orderBy("_block", "_id")
+    return number_lines(raw.withColumn("file_path", decoded_path("_uri")).drop("_uri"))
+
+
+def decoded_path(uri: Column | str) -> Column:
+    """A file path from the URL-encoded metadata path, keeping ``+`` as is."""
+    u = F.col(uri) if isinstance(uri, str) else uri
+    return F.url_decode(F.replace(F.regexp_replace(u, "^file:(//)?", ""), F.lit("+"), F.lit("%2B")))
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """``file_path, line_no, line`` from rows of ``file_path, _block`` (the
+    start of the split that read the row), ``_id`` (increasing within a
+    split, in file order) and ``line``.
+
+    Rows are numbered inside their split, and each split is offset by the
+    line counts of the earlier splits of its file (one row per split).
+    """
+    inside = Window.partitionBy("file_path", "_block").orderBy("_id")
+    rows = raw.withColumn("_pos", F.row_number().over(inside) - 1)
+    before = (
+        Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    splits = (
+        rows.groupBy("file_path", "_block")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        .drop("_n")
+    )
     return (
-        raw.withColumn("file_path", path)
-        .withColumn("line_no", F.row_number().over(w) - 1)
+        rows.join(splits, ["file_path", "_block"])
+        .withColumn("line_no", F.col("_offset") + F.col("_pos"))
         .select(*LINE_COLUMNS)
     )
 

@@ -287,3 +287,20 @@ def test_scores_follow_the_counts(spark):
             assert abs(s.recall - c.detected / c.intervals) < 1e-12
     total = scores[None]
     assert total.predictions == sum(c.predictions for c in counts.values())
+
+
+def test_read_lines_across_many_splits(spark, scratch_dir):
+    import os
+
+    os.makedirs(f"{scratch_dir}/big", exist_ok=True)
+    text = [f"line {i:05d}" for i in range(20000)]
+    with open(f"{scratch_dir}/big/a.csv", "w") as f:
+        f.write("\n".join(text) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        df = L.read_lines(spark, f"{scratch_dir}/big")
+        got = sorted((r.line_no, r.line) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == list(enumerate(text))
