@@ -1,6 +1,6 @@
 -- Per upper-cased machine: intervals, detected, warnings, false alarms, mean earliest warning.
-WITH iv AS (
-    SELECT row_number() OVER () AS iid, entity, value, e0, e1
+WITH iv AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY entity, e1, e0, value) AS iid, entity, value, e0, e1
     FROM (
         SELECT entity, value, time AS e1,
                lag("end") OVER w AS e0,
@@ -11,8 +11,9 @@ WITH iv AS (
     )
     WHERE rn > 1
 ),
-pr AS (
-    SELECT row_number() OVER () AS pid, entity, time, value FROM model_predictions WHERE value = 'pre'
+pr AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY entity, time, value) AS pid, entity, time, value
+    FROM model_predictions WHERE value = 'pre'
 ),
 m AS (
     SELECT pr.pid, iv.iid,
