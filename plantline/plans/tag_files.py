@@ -181,9 +181,10 @@ def run_ingest_job(
 ) -> DataFrame:
     """Ingest per-tag exports into a narrow Parquet table under ``out``.
 
-    With a signal map, the map is validated first (repeated pairs are
-    reported, not fatal) and every reading gets one row per mapping of its
-    tag; without one, readings keep only their tag.
+    With a signal map, the map is validated first: repeated (entity, tag)
+    pairs are written as a report next to the table (``<out>_signal_map_report``,
+    CSV), not fatal; every reading then gets one row per mapping of its tag.
+    Without a map, readings keep only their tag.
     """
     use_utc(spark)
     r = readings(lines) if numeric_only else data_lines(lines).select(
@@ -193,7 +194,10 @@ def run_ingest_job(
         tag_from_name("file_path").alias("tag"),
     )
     if signal_map is not None:
-        M.validate_signal_map(signal_map)
+        report = M.validate_signal_map(signal_map)
+        report.withColumn("signals", F.array_join("signals", "|")).write.mode(mode).option(
+            "header", "true"
+        ).csv(out.rstrip("/") + "_signal_map_report")
         r = M.attach_entity_signal(r, signal_map)
     r.write.mode(mode).parquet(out)
     return r
