@@ -70,3 +70,12 @@ def test_text_writer_in_a_dialect(spark, scratch_dir, base):
     with open(csv, "w") as f:
         f.write("x,y\n1,\n")
     assert [tuple(r) for r in SF.scan_csv(spark, csv).collect()] == [("1", None)]
+
+
+def test_number_rows_and_parquet_scan(spark, scratch_dir):
+    df = spark.createDataFrame([("m", 3), ("m", 1), ("n", 2)], "e string, t int")
+    got = sorted(tuple(r) for r in K.number_rows(df, ["e"], ["t"]).collect())
+    assert got == [("m", 1, 1), ("m", 3, 2), ("n", 2, 1)]
+    path = os.path.join(scratch_dir, "p")
+    df.write.parquet(path)
+    assert SF.scan_parquet(spark, path).where(F.col("t") > 1).count() == 2
