@@ -6,13 +6,18 @@ result for the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantline.llm import line_dedup, sharding
+from plantline.llm import language_id, line_dedup, packing, sharding, toxicity
 from plantline.session import read_table
 
 
+def _fold(folds: int) -> Column:
+    """Fold of a document, from its id alone."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
 def without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that ten sites or more share."""
     return line_dedup.remove_widespread_lines(read_table(spark, folder, "documents"))
@@ -26,3 +31,33 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in sequences of 2048 tokens; one row per piece, its ids as a checksum."""
+    pieces = packing.pack_documents(read_table(spark, folder, "documents"), packing.default_ranks_path())
+    return pieces.select(
+        "doc_id", "start", F.col("length").cast("long").alias("length"),
+        F.crc32("token_ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", F.col("offset").cast("long").alias("offset"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids is never learned from."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").where(_fold(5) != 0).select("doc_id", "toxic")
+    model = toxicity.fit_toxicity_model(docs.join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending",
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a quarter of the ids is never learned from."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = language_id.fit_language_model(docs.where(_fold(4) != 2))
+    return language_id.identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
