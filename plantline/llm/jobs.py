@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantline.llm import language_id, line_dedup, packing, sharding, toxicity
+from plantline.llm.near_duplicates import near_duplicate_classes
 from plantline.session import read_table
 
 
@@ -61,3 +62,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
     )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near-duplicates of every document, and which one of each stays."""
+    return near_duplicate_classes(read_table(spark, folder, "documents"))
