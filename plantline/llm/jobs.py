@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantline.llm import language_id, line_dedup, packing, sharding, toxicity
+from plantline.llm import language_id, line_dedup, ngram_model, packing, sharding, toxicity
 from plantline.llm.near_duplicates import near_duplicate_classes
 from plantline.session import read_table
 
@@ -67,3 +67,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near-duplicates of every document, and which one of each stays."""
     return near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a tenth of the ids is never learned from."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = ngram_model.train(docs.where(_fold(10) != 0))
+    return ngram_model.score(docs, model).select(
+        "doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )
