@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantline.llm import language_id, line_dedup, ngram_model, packing, sharding, toxicity
+from plantline.llm.decontamination import with_leaks
 from plantline.llm.near_duplicates import near_duplicate_classes
 from plantline.session import read_table
 
@@ -77,3 +78,10 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it holds."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = with_leaks(docs, read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
