@@ -116,10 +116,11 @@ def likeness(a: Column, b: Column) -> Column:
     x, y = F.split(a, ":"), F.split(b, ":")
     size_a, size_b = x[0].cast("long"), y[0].cast("long")
     return (
-        F.when(a == b, 1.0)
+        F.when(a.isNull() | b.isNull(), F.lit(None).cast("double"))
+        .when(a == b, 1.0)
         .when((x[1] == "") | (y[1] == ""), 0.0)
         .when(size_a == size_b, F.greatest(_alike(x[1], y[1]), _alike(x[2], y[2])))
         .when(size_a == 2 * size_b, _alike(x[1], y[2]))
         .when(size_b == 2 * size_a, _alike(x[2], y[1]))
-        .when(a.isNotNull() & b.isNotNull(), 0.0)
+        .otherwise(0.0)
     )
