@@ -213,6 +213,20 @@ def decimal_comma_hook(name: str, cell: Column) -> Column:
     return F.when(is_number_text(cell), as_decimal).otherwise(cell)
 
 
+def except_columns(names: Sequence[str], hook: Callable[[Column], Column]) -> Callable:
+    """A cell hook that leaves the columns ``names`` as they are.
+
+    Hooks get a column's name as text, or as a column where it differs by row.
+    """
+
+    def hooked(name: str | Column, cell: Column) -> Column:
+        if isinstance(name, str):
+            return cell if name in names else hook(name, cell)
+        return F.when(name.isin(list(names)), cell).otherwise(hook(name, cell))
+
+    return hooked
+
+
 def split_quoted(line: Column | str, sep: str = ";", quote: str | None = '"') -> Column:
     """Split a delimited line into its fields.
 
@@ -226,9 +240,17 @@ def split_quoted(line: Column | str, sep: str = ";", quote: str | None = '"') ->
     if quote is None:
         return F.split(line, sep_re, -1)
     q = "\\" + quote if quote in r"\^$.|?*+()[]{}" else quote
-    # split where the rest of the line holds an even number of quotes
-    pattern = f"{sep_re}(?=(?:[^{q}]*{q}[^{q}]*{q})*[^{q}]*$)"
-    raw = F.split(line, pattern, -1)
+    # a separator splits where the rest of the line holds an even number of
+    # quotes; with an odd number in all, the line reads as if a quote opened it
+    quotes = F.length(line) - F.length(F.replace(line, F.lit(quote), F.lit("")))
+    opened = quotes % 2 == 1
+    whole = F.concat(F.lit(sep), F.when(opened, F.lit(quote)).otherwise(F.lit("")), line)
+    # each match takes one separator and its field, so the work is linear
+    field = f"{sep_re}((?:[^{sep_re}{q}]++|{q}[^{q}]*+{q})*+)"
+    found = F.regexp_extract_all(whole, F.lit(field), F.lit(1))
+    raw = F.transform(
+        found, lambda f, i: F.when(opened & (i == 0), F.substring(f, 2, 2**31 - 1)).otherwise(f)
+    )
     unq = f"^{q}(.*){q}$"
     return F.transform(
         raw,

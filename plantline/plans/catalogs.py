@@ -40,10 +40,10 @@ def match_tag_catalogs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_match_job(spark: SparkSession, catalog: DataFrame, out: str, mode: str = "errorifexists") -> DataFrame:
-    """Write each direction's matches as one header CSV under ``out/<direction>``."""
+    """Write each direction's matches as header CSV parts under ``out/<direction>``."""
     use_utc(spark)
     matches = X.match_catalogs(catalog)
     for direction in ("left_to_right", "right_to_left"):
         part = matches.where(F.col("direction") == direction).orderBy("line_no")
-        write_csv(part, os.path.join(out, direction), mode=mode, single_file=True)
+        write_csv(part, os.path.join(out, direction), mode=mode)
     return matches

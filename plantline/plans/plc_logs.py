@@ -261,9 +261,10 @@ def apply_cell_hook(spark: SparkSession, folder: str) -> DataFrame:
     """
     df = D.with_fields(_lines(spark, folder), D.PLC_DIALECT)
     cells = df.select(
-        "file_path", "line_no", F.posexplode("_fields").alias("position", "cell")
+        "file_path", "line_no", "_header", F.posexplode("_fields").alias("position", "cell")
     )
-    return cells.withColumn("hooked", D.PLC_DIALECT.hook("*", F.col("cell")))
+    name = F.try_element_at("_header", F.col("position") + 1)
+    return cells.withColumn("hooked", D.PLC_DIALECT.hook(name, F.col("cell"))).drop("_header")
 
 
 # ---- jobs that write --------------------------------------------------------

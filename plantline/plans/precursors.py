@@ -62,11 +62,11 @@ def prediction_event_scores(spark: SparkSession, folder: str) -> DataFrame:
 def run_precursor_job(
     spark: SparkSession, folder: str, out: str, mode: str = "errorifexists"
 ) -> tuple[DataFrame, DataFrame]:
-    """Write the detail rows and the event-time ordered summary as one header
-    CSV each, under ``out/precursors`` and ``out/lead_time_stats``."""
+    """Write the detail rows and the event-time ordered summary as folders of
+    header CSV parts, ``out/precursors`` and ``out/lead_time_stats``."""
     parts = _parts(spark, folder)
     detail = P.precursor_detail(parts)
     stats = P.lead_time_stats(detail)
-    write_csv(detail, os.path.join(out, "precursors"), mode=mode, single_file=True)
-    write_csv(stats, os.path.join(out, "lead_time_stats"), mode=mode, single_file=True)
+    write_csv(detail, os.path.join(out, "precursors"), mode=mode)
+    write_csv(stats, os.path.join(out, "lead_time_stats"), mode=mode)
     return detail, stats

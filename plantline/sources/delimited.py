@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantline.operators.mapping import broadcast_if_small
-from plantline.sources.lines import spread_for_cpu
 from plantline.functions.cells import (
     DAY_FIRST_FORMAT,
     decimal_comma_hook,
+    except_columns,
     identity_hook,
     local_time_to_utc,
     split_quoted,
@@ -45,7 +45,7 @@ class Dialect:
     header: bool = True
     zone: str = "UTC"
     time_format: str = "yyyy-MM-dd HH:mm:ss"
-    hook: Callable[[str, Column], Column] = identity_hook
+    hook: Callable[[str | Column, Column], Column] = identity_hook
     null_tokens: tuple[str, ...] = ("",)
     header_names: tuple[str, ...] | None = field(default=None)
 
@@ -57,7 +57,7 @@ PLC_DIALECT = Dialect(
     header=True,
     zone="Europe/Paris",
     time_format=DAY_FIRST_FORMAT,
-    hook=decimal_comma_hook,
+    hook=except_columns(("VarName", "TimeString"), decimal_comma_hook),
 )
 
 # Column types of the PLC log layout.
@@ -91,14 +91,14 @@ def with_fields(lines: DataFrame, dialect: Dialect) -> DataFrame:
     fields = split_quoted(strip_bom("line"), dialect.sep, dialect.quote)
     if dialect.header_names is not None:
         names = F.array(*[F.lit(n) for n in dialect.header_names])
-        return spread_for_cpu(lines).select("*", fields.alias("_fields"), names.alias("_header"))
+        return lines.select("*", fields.alias("_fields"), names.alias("_header"))
     headers = lines.where(F.col("line_no") == 0).select(
         F.col("file_path").alias("_hp"), fields.alias("_header")
     )
     # one small row per file: broadcast after a size check, so the lines
     # are not shuffled by file; a huge file count falls back to a shuffle join
     headers = broadcast_if_small(headers, MAX_BROADCAST_FILES)
-    data = spread_for_cpu(lines.where(F.col("line_no") >= 1)).select("*", fields.alias("_fields"))
+    data = lines.where(F.col("line_no") >= 1).select("*", fields.alias("_fields"))
     return data.join(headers, data["file_path"] == headers["_hp"], "left").drop("_hp")
 
 
@@ -180,7 +180,7 @@ def _typed_declared(lines: DataFrame, columns: Mapping[str, str], dialect: Diale
     fields = split_quoted(strip_bom("line"), dialect.sep, dialect.quote)
     tokens = list(dialect.null_tokens)
     base = [c for c in lines.columns]
-    df = spread_for_cpu(lines).select(
+    df = lines.select(
         *base,
         (F.size(fields) == F.lit(len(declared))).alias("_width_ok"),
         F.transform(fields, lambda x: F.when(~x.isin(tokens), dialect.hook("*", x))).alias("_cells"),
@@ -304,9 +304,8 @@ def infer_column_types(lines: DataFrame, dialect: Dialect = PLC_DIALECT) -> Data
         F.col("_c._fields").alias("_raw"),
     )
     cells = cells.where(~F.col("_raw").isin(list(dialect.null_tokens)))
-    # column names differ per file here, so the hook is called with "*"
     cells = cells.select(
-        "file_path", "position", classify_cell(dialect.hook("*", F.col("_raw")), dialect).alias("_rank")
+        "file_path", "position", classify_cell(dialect.hook(F.col("_name"), F.col("_raw")), dialect).alias("_rank")
     )
     r = TYPE_RANKS
     votes = cells.groupBy("file_path", "position").agg(

@@ -157,18 +157,3 @@ def replace_in_lines(lines: DataFrame, pairs: Sequence[tuple[str, str]]) -> Data
     from plantline.functions.cells import replace_literals
 
     return lines.select("file_path", "line_no", replace_literals("line", pairs).alias("line"))
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input came in fewer splits.
-
-    Parsing text lines is CPU work per row. A table stored as a few large
-    row groups arrives in fewer splits than there are cores; a round-robin
-    repartition then lets every core parse. Inputs that already come in at
-    least as many splits (the usual case for large data) are left as they
-    are, so no shuffle is added for them.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

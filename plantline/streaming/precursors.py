@@ -23,6 +23,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from plantline.operators import precursors as P
 from plantline.session import use_utc
@@ -131,7 +132,7 @@ def _final_between(ev: DataFrame, pr: DataFrame, before, mark, label: str) -> Da
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return read_batches(spark, path).select(*[c.split()[0].strip("`") for c in schema.split(", ")])
+    return read_batches(spark, path, schema).select(*[c.split()[0].strip("`") for c in schema.split(", ")])
 
 
 def finish(spark: SparkSession, out: str, label: str = "pre") -> DataFrame:
@@ -149,15 +150,16 @@ def finish(spark: SparkSession, out: str, label: str = "pre") -> DataFrame:
         F.col("event_time").isNull() | (F.col("event_time") > F.lit(last))
     )
     rest.write.mode("overwrite").parquet(os.path.join(out, "final"))
-    return stream_detail(spark, out)
+    return stream_detail(spark, out, detail.schema)
 
 
-def stream_detail(spark: SparkSession, out: str) -> DataFrame:
+def stream_detail(spark: SparkSession, out: str, schema: StructType | None = None) -> DataFrame:
     """All detail rows written so far (early and final)."""
     _, _, _, emitted_path = _stores(out)
-    final = spark.read.parquet(os.path.join(out, "final"))
+    reader = spark.read.schema(schema) if schema else spark.read
+    final = reader.parquet(os.path.join(out, "final"))
     if path_exists(spark, emitted_path):
-        final = read_batches(spark, emitted_path).select(*P.DETAIL_COLUMNS).unionByName(
+        final = read_batches(spark, emitted_path, final.schema).select(*P.DETAIL_COLUMNS).unionByName(
             final.select(*P.DETAIL_COLUMNS)
         )
     return final.select(*P.DETAIL_COLUMNS)

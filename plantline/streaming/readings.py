@@ -19,11 +19,11 @@ from plantline.operators.series import join_null_safe, with_previous
 from plantline.session import use_utc
 from plantline.streaming.common import (
     BATCH_COLUMN,
+    next_version,
     path_exists,
     read_batches,
     read_current,
     upsert,
-    versions,
     write_batch,
 )
 
@@ -235,9 +235,7 @@ def start_gap_alerts(
         kept = current.join(ranges, "entity", "left").where(
             F.col("_lo").isNull() | (F.col("time") < F.col("_lo")) | (F.col("time") > F.col("_to"))
         ).select(*ALERT_COLUMNS)
-        v = versions(spark, alerts_root)
-        nxt = (v[-1] + 1) if v else 1
-        kept.unionByName(fresh).write.mode("errorifexists").parquet(f"{alerts_root}/version={nxt}")
+        kept.unionByName(fresh).write.mode("errorifexists").parquet(next_version(spark, alerts_root))
 
     return _start(reading_stream(spark, landing, max_files), process, checkpoint, available_now)
 
