@@ -49,7 +49,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a fifth of the ids is never learned from."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").where(_fold(5) != 0).select("doc_id", "toxic")
-    model = toxicity.fit_toxicity_model(docs.join(labels, "doc_id"))
+    model = toxicity.fit_toxicity_model(docs, labels)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending",

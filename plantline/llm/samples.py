@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 30
 
 
-def sample_per_label(rows: DataFrame, label: str, most: int) -> DataFrame:
+def sample_per_label(rows: DataFrame, label: str, most: int, key: str = "text") -> DataFrame:
     """About ``most`` rows of each value of ``label``, or all where it has fewer.
 
     Adds ``weight``, the number of rows that one sampled row stands for. A hash
-    of the row's text picks it, so the same table always gives the same sample.
-    Rows without a label or text are left out.
+    of the row's ``key`` picks it, so the same table always gives the same
+    sample. Rows without a label or key are left out.
     """
-    rows = rows.where(F.col(label).isNotNull() & F.col("text").isNotNull())
+    rows = rows.where(F.col(label).isNotNull() & F.col(key).isNotNull())
     shares = (
         rows.groupBy(label).count()
         .select(label, F.least(F.lit(1.0), most / F.col("count")).alias("share"))
     )
-    place = F.pmod(F.xxhash64("text", F.lit(label)), F.lit(BUCKETS)) / BUCKETS
+    place = F.pmod(F.xxhash64(key, F.lit(label)), F.lit(BUCKETS)) / BUCKETS
     return (
         rows.join(shares, label)
         .where(place < F.col("share"))

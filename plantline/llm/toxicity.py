@@ -155,12 +155,15 @@ def fit_texts(texts: list[str], toxic: np.ndarray, importance: np.ndarray) -> To
     return ToxicityModel(weights, float(values[-1]))
 
 
-def fit_toxicity_model(labelled: DataFrame) -> ToxicityModel | None:
-    """Learn from ``text`` and ``toxic`` (0 or 1) of a bounded sample.
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
+    """Learn from the ``toxic`` labels (0 or 1) of a bounded sample of ``doc_id``.
 
-    Returns None unless both labels occur.
+    The labels are sampled first, so only the sample's texts leave their place.
+    Returns None unless documents of both labels are found.
     """
-    sample = sample_per_label(labelled.select("text", "toxic"), "toxic", DOCS_PER_LABEL).toPandas()
+    chosen = sample_per_label(labels.select("doc_id", "toxic"), "toxic", DOCS_PER_LABEL, key="doc_id")
+    # about DOCS_PER_LABEL rows for each of two labels
+    sample = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toPandas()
     toxic = sample["toxic"].to_numpy(float)
     if not 0 < toxic.sum() < len(toxic):
         return None
