@@ -122,8 +122,8 @@ def fit_language_model(docs: DataFrame) -> LanguageModel | None:
     idf = inverse_document_frequencies(labelled)
     languages = tuple(sorted(sample["lang"].unique()))
     labels = sample["lang"].map({lang: i for i, lang in enumerate(languages)}).to_numpy()
-    rows = [_features(text, idf) for text in sample["text"]]
-    kept_back = max(1, int(len(rows) * CALIBRATION_SHARE)) if len(rows) > 1 else 0
+    texts = sample["text"].tolist()
+    kept_back = max(1, int(len(texts) * CALIBRATION_SHARE)) if len(texts) > 1 else 0
 
     size = (1 << BUCKET_BITS) + 1  # the last row is the bias
     z, n = np.zeros((size, len(languages))), np.zeros((size, len(languages)))
@@ -133,7 +133,8 @@ def fit_language_model(docs: DataFrame) -> LanguageModel | None:
         return -shrunk / ((BETA + np.sqrt(n[used])) / ALPHA + L2)
 
     for _ in range(PASSES):
-        for (used, values), label in zip(rows[kept_back:], labels[kept_back:]):
+        for text, label in zip(texts[kept_back:], labels[kept_back:]):
+            used, values = _features(text, idf)  # again in each pass, to hold one text's only
             used, values = np.append(used, size - 1), np.append(values, 1.0)
             current = weights(used)
             miss = _probabilities(values @ current)
@@ -146,7 +147,8 @@ def fit_language_model(docs: DataFrame) -> LanguageModel | None:
     learned = weights(np.arange(size))
     temperature = 1.0
     if kept_back:
-        scores = np.stack([v @ learned[u] + learned[-1] for u, v in rows[:kept_back]])
+        features = (_features(text, idf) for text in texts[:kept_back])
+        scores = np.stack([v @ learned[u] + learned[-1] for u, v in features])
         tried = np.geomspace(0.1, 10, 60)
         at = np.arange(kept_back)
         loss = [-np.log(_probabilities(scores / t)[at, labels[:kept_back]] + 1e-12).mean() for t in tried]

@@ -22,7 +22,7 @@ def sample_per_label(rows: DataFrame, label: str, most: int, key: str = "text")
     )
     place = F.pmod(F.xxhash64(key, F.lit(label)), F.lit(BUCKETS)) / BUCKETS
     return (
-        rows.join(shares, label)
+        rows.join(F.broadcast(shares), label)  # one row a label
         .where(place < F.col("share"))
         .withColumn("weight", 1 / F.col("share"))
         .drop("share")
