@@ -18,7 +18,6 @@ from plantline.functions.cells import file_name, parse_iso_utc, plain_number
 from plantline.operators import mapping as M
 from plantline.operators.gaps import find_gaps, gap_threshold
 from plantline.operators.series import with_previous
-from plantline.sources import lines as L
 from plantline.session import materialize, read_table, use_utc
 
 # Header line of the exports that have one.
