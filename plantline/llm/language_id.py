@@ -109,13 +109,24 @@ def _probabilities(scores: np.ndarray) -> np.ndarray:
     return scores / scores.sum(axis=-1, keepdims=True)
 
 
+def training_sample(docs: DataFrame) -> DataFrame:
+    """``text`` and ``lang`` of about ``DOCS_PER_LANGUAGE`` documents of each language.
+
+    Documents are picked by ``doc_id``, if there is one, and text: copies of one
+    text are so picked one by one, however many there are.
+    """
+    key = F.xxhash64(*[c for c in ("doc_id", "text") if c in docs.columns])
+    labelled = docs.where(F.col("text").isNotNull()).select("text", "lang", key.alias("key"))
+    return sample_per_label(labelled, "lang", DOCS_PER_LANGUAGE, "key").select("text", "lang")
+
+
 def fit_language_model(docs: DataFrame) -> LanguageModel | None:
     """Learn from ``text`` and ``lang``; rows without either are left out.
 
     Returns None when no row has both.
     """
     labelled = docs.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sample = sample_per_label(labelled, "lang", DOCS_PER_LANGUAGE).select("text", "lang").toPandas()
+    sample = training_sample(docs).toPandas()
     if sample.empty:
         return None
     sample = sample.sort_values(["text", "lang"]).sample(frac=1.0, random_state=1)

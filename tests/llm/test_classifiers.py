@@ -45,6 +45,14 @@ def test_no_labels_no_model(spark):
     assert language_id.keep_identified(docs).count() == 0
 
 
+def test_copies_of_a_text_are_sampled_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "DOCS_PER_LANGUAGE", 50)
+    rows = [(200 * lang + i, f"text {lang}", f"l{lang}") for lang in range(20) for i in range(200)]
+    sample = language_id.training_sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    counts = [r["count"] for r in sample.groupBy("lang").count().collect()]
+    assert len(counts) == 20 and all(25 <= n <= 80 for n in counts)
+
+
 def test_toxic_sentences_are_found_from_document_labels(spark):
     pick = random.Random(6)
     docs, labels = [], []
