@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantline.plans.plc_logs import ingest_plc_logs
+from plantline.plans.plc_logs import ingest_plc_logs, plc_rejected_rows
 from plantline.plans.readings import deduplicate_readings
-from plantline.plans.tag_files import ingest_tag_files
-from plantline.plans.wide_history import prepare_wide_history
+from plantline.plans.tag_files import ingest_tag_files, rejected_lines
+from plantline.plans.wide_history import prepare_wide_history, quarantine_rows
 from plantline.session import read_table, use_utc
+from plantline.sinks.csv import write_csv
+from plantline.sinks.files import write_by_entity
 
 HOURS_BEFORE = 6
 
@@ -65,3 +69,30 @@ def signals_before_events(spark: SparkSession, folder: str) -> DataFrame:
         (F.sum("total") / F.sum("n")).alias("mean_before"),
         (F.sum(F.col("usual") * F.col("n")) / F.sum("n")).alias("mean_usual"),
     )
+
+
+# ---- the job that writes ------------------------------------------------------
+
+
+def rejected_plant_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines of all three sources: ``source, file_path, line_no, line, reason``."""
+    use_utc(spark)
+    tags = rejected_lines(read_table(spark, folder, "tag_file_lines"), read_table(spark, folder, "signal_map"))
+    parts = {"plc": plc_rejected_rows(spark, folder), "tag": tags, "history": quarantine_rows(spark, folder)}
+    plc, tag, history = (
+        rows.select(F.lit(source).alias("source"), "file_path", "line_no", "line", "reason") for source, rows in parts.items()
+    )
+    return plc.unionByName(tag).unionByName(history)
+
+
+def run_series_job(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Join all plant sources and write under ``out``:
+
+    * ``series/folder=<machine>/``: the readings of each machine (CSV);
+    * ``rejected/``: the rejected lines of all sources with their reason (CSV).
+    """
+    series = build_plant_series(spark, folder)
+    rejected = rejected_plant_lines(spark, folder)
+    write_by_entity(series, os.path.join(out, "series"), "entity")
+    write_csv(rejected, os.path.join(out, "rejected"))
+    return series, rejected

@@ -79,6 +79,22 @@ def readings(lines: DataFrame) -> DataFrame:
     return d.where(F.col("timestamp").isNotNull() & F.col("value").isNotNull())
 
 
+def rejected_lines(lines: DataFrame, signal_map: DataFrame) -> DataFrame:
+    """Data lines that give no reading of a mapped tag: ``file_path, line_no, line, reason``.
+
+    ``reason`` is the first that applies: ``unmapped_tag`` (the whole file),
+    ``bad_time`` or ``bad_value``.
+    """
+    mapped = M.broadcast_if_small(signal_map.where("tag is not null").select(F.col("tag").alias("_tag")).distinct())
+    reason = (
+        F.when(F.col("_tag").isNull(), F.lit("unmapped_tag"))
+        .when(parse_iso_utc(F.substring_index("line", ",", 1)).isNull(), F.lit("bad_time"))
+        .when(plain_number(C.strip_quotes(raw_value("line"))).isNull(), F.lit("bad_value"))
+    )
+    d = data_lines(lines).join(mapped, tag_from_name("file_path") == F.col("_tag"), "left")
+    return d.select("file_path", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def sampling_gaps(rows: DataFrame, factor: int = 10) -> DataFrame:
     """Readings that end a sampling gap per tag; repeated timestamps of a tag
     keep the row with the smallest (file_path, line_no)."""
