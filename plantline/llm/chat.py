@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantline.llm.packing import byte_pair_encoding
+from plantline.llm.encoders import byte_pairs
 
 START, SEPARATOR, END = 50257, 50258, 50259
 MARKS = {START: "<|im_start|>", SEPARATOR: "<|im_sep|>", END: "<|im_end|>"}
@@ -112,12 +112,12 @@ class _Sequence:
 
 
 def _write_trees(batches: Iterator[pa.RecordBatch], ranks_path: str, capacity: int) -> Iterator[pa.RecordBatch]:
-    encoding = byte_pair_encoding(ranks_path)
+    encoding = byte_pairs(ranks_path)
     number = TaskContext.get().partitionId() << 32
     sequence = _Sequence()
 
     def tokens(turn: tuple[str, str]) -> tuple[np.ndarray, np.ndarray]:
-        role, text = (encoding.encode_ordinary(escape(part)) for part in turn)
+        role, text = (encoding.encode(escape(part)) for part in turn)
         ids = np.array([START, *role, SEPARATOR, *text, END], np.int32)
         loss = np.zeros(len(ids), bool)
         if turn[0] == LEARNED_ROLE:
@@ -181,7 +181,7 @@ def read_conversations(sequences: DataFrame, ranks_path: str) -> DataFrame:
     turn = pa.struct([("role", pa.string()), ("text", pa.string())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_pair_encoding(ranks_path)
+        encoding = byte_pairs(ranks_path)
         for batch in batches:
             for row in range(batch.num_rows):
                 ids, mask = (batch.column(c)[row].values.to_numpy(zero_copy_only=False) for c in ("token_ids", "loss_mask"))

@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantline.llm import language_id, line_dedup, ngram_model, packing, sharding, toxicity
+from plantline.llm import collocations, language_id, line_dedup, ngram_model, packing, sharding, toxicity
 from plantline.llm.decontamination import with_leaks
+from plantline.llm.encoders import vocabulary_path
 from plantline.llm.near_duplicates import near_duplicate_classes
+from plantline.llm.pivot_tables import simhash_classes
+from plantline.llm.token_alignment import align_tokens, with_link_counts
 from plantline.session import read_table
 
 
@@ -85,3 +88,23 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     found = with_leaks(docs, read_table(spark, folder, "benchmark"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies lie in every document, and how usual their links are."""
+    docs = read_table(spark, folder, "documents")
+    aligned = align_tokens(docs, vocabulary_path("byte_bpe_50k.tiktoken"), vocabulary_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations.find_collocations(read_table(spark, folder, "documents"))
+
+
+def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the class of those near it."""
+    return simhash_classes(read_table(spark, folder, "documents"))

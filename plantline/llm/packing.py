@@ -14,48 +14,31 @@ length.
 
 from __future__ import annotations
 
-import base64
 import functools
-import os
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantline.llm.encoders import BytePairs, byte_pairs, vocabulary_path
 from plantline.session import new_work_folder
 
 END_ID = 1
 
-# How the vocabulary's tokenizer parts a text before merging bytes.
-PATTERN = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
-SPECIAL = {"<|endoftext|>": 50256}
-
 PIECES = """
     doc_id long, start long, length int, token_ids binary, doc_tokens long,
     per_sequence int, worker int, place long, sequence_id long, offset int
 """
 
 
-@functools.cache
-def byte_pair_encoding(ranks_path: str) -> tiktoken.Encoding:
-    """The tokenizer of a file of base64 tokens and their ids."""
-    with open(ranks_path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(i) for token, i in map(bytes.split, lines)}
-    return tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
-
-
-def token_ids(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
+def token_ids(encoding: BytePairs, text: str | None) -> np.ndarray:
     """Ids of the text (null: none), then the end id; little-endian, 32 bits."""
-    ids = encoding.encode_to_numpy(text or "", allowed_special="all", disallowed_special=())
-    return np.append(ids, END_ID).astype("<u4")
+    return np.append(encoding.encode(text or "", special=True), END_ID).astype("<u4")
 
 
 @functools.cache
@@ -74,7 +57,7 @@ def shares(rest: int, capacity: int) -> tuple[tuple[int, int], ...]:
 
 def _fill(batches: Iterator[pa.RecordBatch], ranks_path: str, capacity: int) -> Iterator[pa.RecordBatch]:
     """Pieces of a task's documents; those of a bin left open have no sequence yet."""
-    encoding = byte_pair_encoding(ranks_path)
+    encoding = byte_pairs(ranks_path)
     worker = TaskContext.get().partitionId()
     opened: dict[int, list[tuple]] = defaultdict(list)
     filled = 0
@@ -179,4 +162,4 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 2048) -> Da
 
 def default_ranks_path() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return vocabulary_path("byte_bpe_50k.tiktoken")

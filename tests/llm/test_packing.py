@@ -3,7 +3,8 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
-from plantline.llm.packing import byte_pair_encoding, default_ranks_path, pack_documents, shares, token_ids
+from plantline.llm.encoders import byte_pairs
+from plantline.llm.packing import default_ranks_path, pack_documents, shares, token_ids
 
 # Made-up texts with odd characters.
 ODD_TEXTS = ["", None, "Hello  world's end\n\n\t x", "naïve façade ñandú 12345 ½", "a" * 3000, "🙂🙃    x", "<|im_end|> \\ <"]
@@ -11,7 +12,7 @@ ODD_TEXTS = ["", None, "Hello  world's end\n\n\t x", "naïve façade ñandú 123
 
 def test_ids_equal_the_json_tokenizers():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoding = byte_pair_encoding(default_ranks_path())
+    encoding = byte_pairs(default_ranks_path())
     for text in [*ODD_TEXTS, "a <|endoftext|> b"]:
         want = tokenizer.encode(text or "", add_special_tokens=False).ids
         assert token_ids(encoding, text).tolist() == [*want, 1]
@@ -29,7 +30,7 @@ def test_every_token_lies_in_one_piece(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     pieces = pack_documents(docs, default_ranks_path()).toPandas()
     assert (pieces["token_ids"].map(len) == 4 * pieces["length"]).all()
-    encoding = byte_pair_encoding(default_ranks_path())
+    encoding = byte_pairs(default_ranks_path())
     for doc_id, text in enumerate(ODD_TEXTS, 500):
         own = pieces[pieces["doc_id"] == doc_id].sort_values("start")
         assert np.frombuffer(b"".join(own["token_ids"]), "<u4").tolist() == token_ids(encoding, text).tolist()
