@@ -7,8 +7,10 @@ where they begin:
    leading words with a three-way quicksort over one word after the other. Places
    that agree in their first words end up in one equal partition, whose size is
    the count of that phrase among these places.
-2. The counts go to buckets by the phrase's leading words, one row per worker's
-   block and bucket. A phrase that is everywhere has one count a block by then.
+2. The counts go to buckets by their two leading words. Where both of these are
+   frequent, each phrase goes by all of its words instead, so that no bucket gets
+   everything that follows a common pair. A phrase that is everywhere has one
+   count a block by then.
 3. Each bucket is sorted the same way, with the counts as weights. A partition
    that is not frequent enough is abandoned before its next word is looked at.
 
@@ -18,7 +20,7 @@ gives their text back.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,12 @@ BLOCK = 1_000_000
 # Partitions up to this size are finished by one sort.
 SMALL = 50_000
 
+# A word is frequent with more than ``BLOCK`` places and one in so many of all.
+SHARES = 50_000
+
+# Stands for the end of a piece while its words are sorted.
+_END = np.uint64(1)
+
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _BETWEEN = _BREAKS.copy()
@@ -96,7 +104,7 @@ def _word_runs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarra
     salts = flat.mix(flat.word_hashes(names, spans[:-1], spans[1:]))
     salt = salts[langs.indices.to_numpy()][text]
     hashes = flat.mix(flat.word_hashes(data, starts, ends) + salt)
-    return data, starts, ends, text, piece, np.maximum(hashes, np.uint64(1))
+    return data, starts, ends, text, piece, np.maximum(hashes, _END + np.uint64(1))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,46 +128,58 @@ def _packed(words: np.ndarray, counts: np.ndarray) -> bytes:
     return np.ascontiguousarray(np.column_stack([words, counts.astype(np.uint64)]).T).tobytes()
 
 
-def _count_blocks(batches: Iterator[pa.RecordBatch], depth: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Phrases of each block of places with their counts, by bucket."""
+def _count_blocks(batches: Iterator[pa.RecordBatch], depth: int, buckets: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Distinct runs of words of each block of places with their counts, by bucket.
+
+    ``whole`` tells runs that count for all phrases they begin with from those
+    that are a phrase themselves; the latter begin with two ``frequent`` words.
+    """
+
+    def dealt(words: np.ndarray, counts: np.ndarray, leading: int, whole: bool) -> pa.RecordBatch:
+        bucket = _phrase_hash(words[:, :leading]) % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        opens = np.flatnonzero(np.diff(bucket[order], prepend=bucket[order[:1]] + np.uint64(1)))
+        packed = [_packed(words[some], counts[some]) for some in np.split(order, opens[1:])] if len(order) else []
+        return pa.RecordBatch.from_arrays(
+            [pa.array(bucket[order[opens]].astype(np.int32)), pa.array([whole] * len(packed), pa.bool_()), pa.array(packed, pa.binary())],
+            names=["bucket", "whole", "counts"],
+        )
 
-    def counted(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        words = np.concatenate(parts)
-        for length, rows, totals in _by_length(equal_partitions(words, np.ones(len(words), np.int64))):
-            phrases = words[rows]
+    def counted(places: np.ndarray) -> Iterator[pa.RecordBatch]:
+        common = np.isin(places[:, 0], frequent) & np.isin(places[:, 1], frequent)
+        ended = np.maximum(places[~common], _END)
+        rows, totals = _of_length(equal_partitions(ended, np.ones(len(ended), np.int64)), depth)
+        runs = ended[rows]
+        runs[runs == _END] = 0
+        yield dealt(runs, totals, 2, True)
+        places = places[common]
+        found = list(equal_partitions(places, np.ones(len(places), np.int64)))
+        for length in range(2, depth + 1):
+            rows, totals = _of_length(found, length)
+            phrases = places[rows]
             phrases[:, length:] = 0
-            bucket = _phrase_hash(phrases) % np.uint64(buckets)
-            order = np.argsort(bucket, kind="stable")
-            opens = np.flatnonzero(np.diff(bucket[order], prepend=bucket[order[:1]] + np.uint64(1)))
-            packed = [_packed(phrases[some], totals[some]) for some in np.split(order, opens[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(bucket[order[opens]].astype(np.int32)), pa.array(packed, pa.binary())], names=["bucket", "counts"]
-            )
+            yield dealt(phrases, totals, length, False)
 
     parts, size = [], 0
     for batch in flat.text_slices(batches, "text"):
         *_, piece, hashes = _word_runs(batch)
-        suffixes = np.zeros((len(hashes), depth), np.uint64)
+        places = np.zeros((len(hashes), depth), np.uint64)
         for d in range(depth):
-            going_on = piece[d:] == piece[: len(piece) - d]
-            suffixes[: len(piece) - d, d][going_on] = hashes[d:][going_on]
-        parts.append(suffixes[suffixes[:, 1] != 0])
+            going_on = piece[d:] == piece[: max(0, len(piece) - d)]
+            places[: max(0, len(piece) - d), d][going_on] = hashes[d:][going_on]
+        parts.append(places[places[:, 1] != 0])
         size += len(parts[-1])
         if size >= BLOCK:
-            yield from counted(parts)
-            parts, size = [], 0
+            places, parts, size = np.concatenate(parts), [], 0
+            yield from counted(places)
     if size:
-        yield from counted(parts)
+        yield from counted(np.concatenate(parts))
 
 
-def _by_length(found: Iterator[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Gather what was found by the phrases' length; single words are left out."""
-    parts: dict[int, list] = {}
-    for length, rows, totals in found:
-        if length > 1:
-            parts.setdefault(length, []).append((rows, totals))
-    for length, some in parts.items():
-        yield length, np.concatenate([rows for rows, _ in some]), np.concatenate([totals for _, totals in some])
+def _of_length(found: Iterable[tuple[int, np.ndarray, np.ndarray]], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and weights of the phrases of one length."""
+    own = [(rows, totals) for n, rows, totals in found if n == length] or [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    return np.concatenate([rows for rows, _ in own]), np.concatenate([totals for _, totals in own])
 
 
 def _phrase_hash(words: np.ndarray) -> np.ndarray:
@@ -173,27 +193,35 @@ def _phrase_hash(words: np.ndarray) -> np.ndarray:
 
 def _merge_bucket(table: pa.Table, depth: int, least: int) -> pa.Table:
     """Frequent phrases of a bucket, with the hashes of all their parts."""
-    blocks = [np.frombuffer(b.as_py(), np.uint64).reshape(depth + 1, -1).T for b in table.column("counts")]
-    counted = np.concatenate(blocks)
-    words, weights = np.ascontiguousarray(counted[:, :depth]), counted[:, depth].astype(np.int64)
-    lengths = (words != 0).sum(axis=1)
     columns: dict[str, list] = {name: [] for name in ("key", "words", "a", "firsts", "rests", "inner")}
-    for length in range(2, depth + 1):
-        own = np.flatnonzero(lengths == length)
-        for found, rows, totals in equal_partitions(words[own, :length], weights[own], least):
-            if found < length:
-                continue
-            phrases = words[own[rows]][:, :length]
-
-            def keys(spans: list[tuple[int, int]]) -> list:
-                return np.column_stack([_phrase_hash(phrases[:, s:e]) for s, e in spans]).view(np.int64).tolist() if spans else [[]] * len(phrases)
-
-            columns["key"] += _phrase_hash(phrases).view(np.int64).tolist()
-            columns["words"] += phrases.view(np.int64).tolist()
-            columns["a"] += totals.tolist()
-            columns["firsts"] += keys([(0, k) for k in range(1, length)])
-            columns["rests"] += keys([(k, length) for k in range(1, length)])
-            columns["inner"] += keys([(s, s + n) for n in range(2, length) for s in range(length - n + 1)])
+
+    def add(phrases: np.ndarray, totals: np.ndarray) -> None:
+        length = phrases.shape[1]
+
+        def keys(spans: list[tuple[int, int]]) -> list:
+            if not spans:
+                return [[]] * len(phrases)
+            return np.column_stack([_phrase_hash(phrases[:, s:e]) for s, e in spans]).view(np.int64).tolist()
+
+        columns["key"] += _phrase_hash(phrases).view(np.int64).tolist()
+        columns["words"] += phrases.view(np.int64).tolist()
+        columns["a"] += totals.tolist()
+        columns["firsts"] += keys([(0, k) for k in range(1, length)])
+        columns["rests"] += keys([(k, length) for k in range(1, length)])
+        columns["inner"] += keys([(s, s + n) for n in range(2, length) for s in range(length - n + 1)])
+
+    for whole in (True, False):
+        blocks = table.filter(pc.equal(table.column("whole"), whole)).column("counts")
+        if not len(blocks):
+            continue
+        counted = np.concatenate([np.frombuffer(b.as_py(), np.uint64).reshape(depth + 1, -1).T for b in blocks])
+        words, weights = np.ascontiguousarray(counted[:, :depth]), counted[:, depth].astype(np.int64)
+        lengths = (words != 0).sum(axis=1)
+        found = list(equal_partitions(words, weights, least)) if whole else []
+        for length in range(2, depth + 1):
+            own = words if whole else words[lengths == length]
+            rows, totals = _of_length(found if whole else equal_partitions(own, weights[lengths == length], least), length)
+            add(np.ascontiguousarray(own[rows][:, :length]), totals)
     several = pa.list_(pa.int64())
     kinds = {"key": pa.int64(), "a": pa.int64()}
     return pa.table({name: pa.array(values, kinds.get(name, several)) for name, values in columns.items()})
@@ -234,9 +262,11 @@ def find_collocations(
     )
     per_language = words.groupBy("lang").agg(F.sum("n").alias("n"))
     total = words.agg(F.sum("n")).first()[0] or 0
-    buckets = int(1 + 2 * most_words * total // BLOCK)
+    buckets = int(1 + 2 * total // BLOCK)
+    frequent = words.where((F.col("n") > BLOCK) & (F.col("n") * SHARES > total)).select("key").toPandas()["key"]
+    frequent = frequent.to_numpy(np.int64).view(np.uint64)
     phrases = materialize(
-        texts.mapInArrow(lambda batches: _count_blocks(batches, most_words, buckets), "bucket int, counts binary")
+        texts.mapInArrow(lambda batches: _count_blocks(batches, most_words, buckets, frequent), "bucket int, whole boolean, counts binary")
         .groupBy("bucket")
         .applyInArrow(lambda table: _merge_bucket(table, most_words, least), PHRASES)
     )

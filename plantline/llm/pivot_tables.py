@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from plantline.llm import flat
-from plantline.llm.graphs import connected_components
+from plantline.llm.graphs import connected_components, join_parts
 from plantline.llm.hot_keys import look_up
 from plantline.session import materialize, new_work_folder
 
@@ -81,18 +81,6 @@ def _span_keys(bits: np.ndarray, limit: int) -> np.ndarray:
     return np.column_stack([flat.mix(flat.mix(bits & mask) + np.uint64(i)) for i, mask in enumerate(pairs)])
 
 
-def _join_parts(part: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Give linked rows the same part, the smallest one that either has."""
-    while True:
-        one, other = part[a], part[b]
-        apart = one != other
-        if not apart.any():
-            return
-        np.minimum.at(part, np.maximum(one, other)[apart], np.minimum(one, other)[apart])
-        while (part[part] != part).any():
-            part[:] = part[part]
-
-
 def link_near(keys: np.ndarray, bits: np.ndarray, limit: int = LIMIT) -> np.ndarray:
     """For each fingerprint a row that it is connected with, the same for all of these.
 
@@ -116,7 +104,7 @@ def link_near(keys: np.ndarray, bits: np.ndarray, limit: int = LIMIT) -> np.ndar
             for pivot in range(1, len(PIVOTS)):
                 a = a[np.abs(table[a, pivot] - table[a + step, pivot]) <= limit]
             a = a[np.bitwise_count(bits[a] ^ bits[a + step]) <= limit]
-            _join_parts(part, a, a + step)
+            join_parts(part, a, a + step)
     common = np.empty(len(keys), np.int64)
     common[order] = order[part]
     return common

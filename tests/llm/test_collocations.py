@@ -49,7 +49,8 @@ def made_up_rows():
 def test_collocations_equal_a_plain_count(spark, monkeypatch):
     rows = made_up_rows()
     docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
-    for most, percent, top in ((3, 50, 2000), (4, 80, 7)):
+    for most, percent, top, block in ((3, 50, 2000, 10**6), (4, 80, 7, 500), (3, 50, 2000, 500)):
+        monkeypatch.setattr(collocations, "BLOCK", block)
         got = find_collocations(docs, most_words=most, contained_percent=percent, top=top)
         assert sorted(map(tuple, got.collect())) == plain_collocations(rows, 10, percent, top, most)
 
