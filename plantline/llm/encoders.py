@@ -14,7 +14,6 @@ import re
 
 import numpy as np
 import tiktoken
-from tokenizers import Tokenizer
 
 # How the vocabulary's tokenizer parts a text before merging bytes.
 PATTERN = (
@@ -25,6 +24,12 @@ SPECIAL = {"<|endoftext|>": 50256}
 _LONG_RUN = re.compile(r"\s{10000}")
 
 
+def read_ranks(ranks_path: str) -> dict[bytes, int]:
+    """Each token's bytes with its id."""
+    with open(ranks_path, "rb") as lines:
+        return {base64.b64decode(token): int(i) for token, i in map(bytes.split, lines)}
+
+
 class BytePairs:
     """The byte-level vocabulary in a file of base64 tokens and their ids.
 
@@ -32,13 +37,15 @@ class BytePairs:
     """
 
     def __init__(self, ranks_path: str):
-        with open(ranks_path, "rb") as lines:
-            self.ranks = {base64.b64decode(token): int(i) for token, i in map(bytes.split, lines)}
-        self._fast = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens=SPECIAL)
+        self._fast = tiktoken.Encoding(
+            "bpe", pat_str=PATTERN, mergeable_ranks=read_ranks(ranks_path), special_tokens=SPECIAL
+        )
         self._path = os.path.splitext(ranks_path)[0] + ".json"
 
     @functools.cached_property
-    def _patient(self) -> Tokenizer:
+    def _patient(self):
+        from tokenizers import Tokenizer  # takes memory in every worker, for few texts
+
         return Tokenizer.from_file(self._path)
 
     def encode(self, text: str, special: bool = False) -> np.ndarray:

@@ -193,11 +193,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "lang_score": F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
-    def identified(texts):
-        import pandas as pd
-
-        return pd.DataFrame([predict(shared.value, t) for t in texts], columns=["lang", "score"])
+    @F.arrow_udf("lang string, score double")
+    def identified(texts: pa.Array) -> pa.Array:
+        langs, scores = zip(*(predict(shared.value, text.as_py()) for text in texts))
+        return pa.StructArray.from_arrays([pa.array(langs), pa.array(scores)], names=["lang", "score"])
 
     found = docs.withColumn("lang_pred", identified(F.col("text").cast("string")))
     return found.select(*docs.columns, F.col("lang_pred.lang").alias("lang_pred"), F.col("lang_pred.score").alias("lang_score"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from plantline.llm import flat
-from plantline.llm.encoders import byte_pairs
+from plantline.llm.encoders import byte_pairs, read_ranks
 from plantline.llm.hot_keys import look_up
 from plantline.session import materialize, new_work_folder
 
@@ -41,8 +41,9 @@ class Vocabularies:
     def __init__(self, ranks_path: str, pieces_path: str):
         self.a = byte_pairs(ranks_path)
         self.b = SentencePieceProcessor(model_file=pieces_path)
-        self.a_bytes = [b""] * (max(self.a.ranks.values()) + 1)
-        for token, i in self.a.ranks.items():
+        ranks = read_ranks(ranks_path)
+        self.a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
             self.a_bytes[i] = token
         names = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.b_bytes = [
