@@ -64,6 +64,22 @@ def plain_number(c: Column | str) -> Column:
     return F.when(c.rlike(PLAIN_NUMBER_PATTERN), F.trim(c).try_cast("double"))
 
 
+def plain_number_text(c: Column | str) -> Column:
+    """A double in its shortest plain notation, with at least one decimal.
+
+    ``78`` is ``78.0`` and 1.5E-7 is ``0.00000015``.
+    """
+    text = _col(c).cast("string")
+    digits = F.regexp_replace(F.substring_index(text, "E", 1), r"[-.]|(?<=\.)0$", "")
+    power = F.substring_index(text, "E", -1).try_cast("int")
+    whole = F.rpad(digits, power + 1, "0")
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    return F.when(text.contains("E"), F.concat(sign, F.when(power > 0, large).otherwise(small))).otherwise(text)
+
+
 def normalize_decimals(df: DataFrame, columns: Sequence[str], suffix: str = "") -> DataFrame:
     """Convert decimal-comma text columns to doubles (NULL when not a number).
 

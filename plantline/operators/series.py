@@ -56,6 +56,18 @@ def _as_long(df: DataFrame, time: str) -> Column:
     return F.col(time).cast("long")
 
 
+def in_pieces(df: DataFrame, order: Sequence[str], rows_per_piece: int) -> DataFrame:
+    """Cut ``df``, taken in ``order``, into numbered pieces of about equal size.
+
+    Spark samples the rows to find where the pieces begin, so their size doesn't
+    depend on how the values are spread: one wrong time or many equal ones change
+    nothing, as long as later columns of ``order`` tell equal rows apart. Adds the
+    piece's number and writes the result, which fixes the numbers.
+    """
+    pieces = max(1, -(-df.count() // rows_per_piece))
+    return materialize(df.repartitionByRange(pieces, *order).withColumn(_BUCKET, F.spark_partition_id()))
+
+
 def with_previous(
     df: DataFrame,
     by: Sequence[str],
@@ -72,21 +84,14 @@ def with_previous(
     first). Adds ``<prefix><column>`` for every carried
     column and ``has_prev`` (False on a series' first row).
 
-    Each series is cut into time buckets sized from its row count, so that a
-    bucket holds about ``rows_per_bucket`` rows; the window runs per
-    (series, bucket). The first row of a bucket takes its predecessor from a
-    small table holding the last row of every bucket, which is itself ordered
-    per series (one row per bucket, so it stays small).
+    Long series are cut into pieces of about ``rows_per_bucket`` rows (see
+    ``in_pieces``); the window runs per series and piece. The first row of a
+    piece takes its predecessor from a small table holding the last row of
+    every piece of its series.
     """
     df, keys = _keys(df, by)
     t = _as_long(df, time)
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(t).alias("_t0"), F.max(t).alias("_t1")
-    )
-    # one small row per series, kept so the size check and the bucket sizing
-    # below read it instead of scanning the input twice
-    stats = materialize(stats)
-    largest = stats.agg(F.max("_n")).collect()[0][0] or 0
+    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     if largest <= rows_per_bucket:
         # every series fits one task: a plain window per series is enough
         order = [t] + [F.col(c) for c in tiebreak]
@@ -98,17 +103,7 @@ def with_previous(
             }
         )
         return out.drop(_SERIES) if not by else out
-    pieces = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket)))
-    stats = stats.select(
-        *keys,
-        "_t0",
-        F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) / pieces)).alias("_width"),
-    )
-    rows = (
-        join_null_safe(df.withColumn(_T, t), stats, keys)
-        .withColumn(_BUCKET, F.floor((F.col(_T) - F.col("_t0")) / F.col("_width")))
-        .drop("_t0", "_width")
-    )
+    rows = in_pieces(df.withColumn(_T, t), [*keys, _T, *tiebreak], rows_per_bucket)
     order = [F.col(_T)] + [F.col(c) for c in tiebreak]
     w = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
     rows = rows.withColumn("_rn", F.row_number().over(w)).withColumns(
@@ -249,33 +244,27 @@ def _narrow(vals: DataFrame, bounds: DataFrame, keys: list[str], accuracy: int,
 def preceding_total(
     df: DataFrame,
     by: Sequence[str],
-    position: str,
+    order: Sequence[str],
     value: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     name: str = "preceding",
-    group_order: Sequence[str] = (),
 ) -> DataFrame:
     """Add the sum of ``value`` over the earlier rows of the same series.
 
-    Rows are ordered by ``group_order`` columns and then ``position``, a dense
-    integer such as a line number (for example by file, then line). Positions
-    are cut into fixed runs of ``rows_per_bucket``; a running sum inside each
-    run is offset by the totals of the earlier runs, which come from a table
-    with one row per run. No task sees more than one run.
+    Rows go by the columns of ``order``, which tell a series' rows apart, such as
+    file and line. The table is cut into pieces along series and order; a running
+    sum inside each piece is offset by the totals of the series' earlier pieces.
+    No task sees more than one piece, and no window more than a row a piece,
+    however many series, files or rows there are.
     """
     df, keys = _keys(df, by)
-    rows = df.withColumn(_BUCKET, F.floor(F.col(position) / F.lit(rows_per_bucket)))
-    run_keys = [*keys, *group_order, _BUCKET]
-    w = Window.partitionBy(*run_keys).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+    rows = in_pieces(df, [*keys, *order], rows_per_bucket)
+    w = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_inside", F.coalesce(F.sum(value).over(w), F.lit(0)))
-    runs = rows.groupBy(*run_keys).agg(F.sum(value).alias("_run"))
-    before = (
-        Window.partitionBy(*keys)
-        .orderBy(*group_order, _BUCKET)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    runs = runs.select(*run_keys, F.coalesce(F.sum("_run").over(before), F.lit(0)).alias("_offset"))
-    out = join_null_safe(rows, runs, run_keys)
+    totals = rows.groupBy(*keys, _BUCKET).agg(F.sum(value).alias("_total"))
+    earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, _BUCKET, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    out = join_null_safe(rows, offsets, [*keys, _BUCKET])
     out = out.withColumn(name, F.col("_offset") + F.col("_inside")).drop("_offset", "_inside", _BUCKET)
     return out.drop(_SERIES) if not by else out
 

@@ -8,12 +8,20 @@ them. Files that can't be read and lines that don't fit are reported.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantline.functions.cells import local_time_to_utc, split_quoted, strip_bom
+from plantline.operators.mapping import broadcast_if_small
+from plantline.operators.series import DEFAULT_ROWS_PER_BUCKET, preceding_total
 from plantline.session import materialize, read_table, use_utc
-from plantline.sources.delimited import TYPE_RANKS, Dialect, classify_cell
+from plantline.sinks.csv import write_csv
+from plantline.sinks.files import write_parts
+from plantline.sources.delimited import MAX_BROADCAST_FILES, TYPE_RANKS, Dialect, classify_cell
 
 PLAIN = Dialect(quote='"', time_format="yyyy-MM-dd'T'HH:mm:ss'Z'")
 
@@ -56,6 +64,7 @@ def _fits(rank: Column, kind: Column) -> Column:
         rank.isNull()
         | (rank == kind)
         | (whole & kind.between(*_INTEGERS))
+        | (whole & (kind == TYPE_RANKS["float"]))
         | ((whole | (rank == TYPE_RANKS["float"])) & (kind == TYPE_RANKS["double"]))
     )
 
@@ -73,12 +82,10 @@ def _checked(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
         .select("file_path", "line_no", "line", "names", "fields", ranks.alias("ranks"))
     )
     wide = F.size("fields") == F.size("names")
-    top = F.max("rank")
-    mixed = (top == TYPE_RANKS["float"]) & F.max(F.col("rank").between(*_INTEGERS))
     kinds = (
         data.where(wide).select("file_path", F.posexplode("ranks").alias("position", "rank"))
         .groupBy("file_path", "position")
-        .agg(F.when(mixed, TYPE_RANKS["double"]).otherwise(F.coalesce(top, F.lit(TYPE_RANKS["string"]))).alias("kind"))
+        .agg(F.coalesce(F.max("rank"), F.lit(TYPE_RANKS["string"])).alias("kind"))
         .groupBy("file_path")  # one entry a column
         .agg(F.array_sort(F.collect_list(F.struct("position", "kind"))).alias("kinds"))
         .select("file_path", F.transform("kinds", lambda k: k["kind"]).alias("kinds"))
@@ -115,10 +122,103 @@ def load_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of loaded files that were left out, with the reason."""
-    _, lines = _checked(spark, folder)
+    """Data lines that loading leaves out, with the first reason that applies.
+
+    A file whose header can't be used loses all of its lines.
+    """
+    headers, lines = _checked(spark, folder)
     reason = F.when(F.size("fields") == F.size("names"), "bad_value").otherwise("field_count")
-    return lines.where("not kept").select("file_path", "line_no", "line", reason.alias("reason"))
+    unusable = headers.where("status = 'bad_header'").select("file_path")
+    lost = read_table(spark, folder, "csv_file_lines").where("line_no > 0").join(unusable, "file_path")
+    return lines.where("not kept").select("file_path", "line_no", "line", reason.alias("reason")).unionByName(
+        lost.select("file_path", "line_no", "line", F.lit("bad_header").alias("reason"))
+    )
+
+
+@dataclass
+class JoinedFiles:
+    """Files of each folder under one header."""
+
+    rows: DataFrame  # chosen columns of every joined line, with its place and origin
+    lines: DataFrame  # all fields of these lines, with ``folder`` and ``position``
+    headers: DataFrame  # the header of each folder
+    other_headers: DataFrame  # files left out for their header, with both headers
+    rejected: DataFrame  # lines of joined files with another number of fields
+
+
+def join_files(
+    lines: DataFrame, files: DataFrame, columns: Sequence[str], rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> JoinedFiles:
+    """Join the files of each folder under the header of its first usable file.
+
+    A file with a header joins if its names are the same in the same order, one
+    without if it has as many fields. ``columns`` are picked by name in any letter
+    case; a folder without such a column has null there. They are added to
+    ``folder``, ``position``, ``file_path`` and ``line_no`` and must not share a name.
+    """
+    taken = {"folder", "position", "file_path", "line_no"}
+    lowered = [c.lower() for c in columns]
+    if len(taken | set(lowered)) < len(taken) + len(lowered):
+        raise ValueError(f"columns {list(columns)} repeat a name or clash with {sorted(taken)}")
+    split = _fields(lines.select("file_path", "line_no", "line"), files)
+    heads = _headers(split, files).join(files.select("file_path", "has_header"), "file_path")
+    heads = materialize(heads.withColumn("folder", F.regexp_replace("file_path", "/?[^/]*$", "")))
+    first = F.min_by("names", "file_path")
+    common = heads.where("has_header and status = 'loaded'").groupBy("folder").agg(first.alias("header"))
+    compared = heads.where("names is not null").join(common, "folder")
+    same = F.when(F.col("has_header"), F.col("names") == F.col("header")).otherwise(F.size("names") == F.size("header"))
+    joined = compared.where(same).select("file_path", "folder", "header")
+    data = split.where((F.col("line_no") > 0) | ~F.col("has_header")).join(
+        broadcast_if_small(joined, MAX_BROADCAST_FILES), "file_path"
+    )
+    fits = F.size("fields") == F.size("header")
+    one = data.where(fits).select("folder", "file_path", "line_no", "line", "header", "fields", F.lit(1).alias("_one"))
+    placed = preceding_total(one, ["folder"], ["file_path", "line_no"], "_one", rows_per_bucket, name="_before")
+    placed = placed.withColumn("position", F.col("_before") + 1)
+
+    def cell(name: str) -> Column:
+        at = F.array_position(F.transform("header", F.lower), name.lower()).cast("int")
+        return F.when(at > 0, F.nullif(F.try_element_at("fields", at), F.lit("")))
+
+    return JoinedFiles(
+        rows=placed.select("folder", "position", "file_path", "line_no", *[cell(c).alias(c.lower()) for c in columns]),
+        lines=placed.select("folder", "position", "fields"),
+        headers=common,
+        other_headers=compared.where(~same).select("file_path", "folder", "names", "header"),
+        rejected=data.where(~fits).select("file_path", "line_no", "line", F.lit("field_count").alias("reason")),
+    )
+
+
+def run_join_job(lines: DataFrame, files: DataFrame, columns: Sequence[str], out: str) -> JoinedFiles:
+    """Join the files of each folder and write under ``out``:
+
+    * ``folders/``: one comma-separated file per folder, the header once, lines in order;
+    * ``other_headers/``: files left out for their header, with both headers;
+    * ``rejected/``: lines of the wrong width.
+    """
+    result = join_files(lines, files, columns)
+
+    def text(fields: str) -> Column:
+        quoted = F.transform(fields, lambda c: F.when(c.rlike('[",]'), F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(c))
+        return F.array_join(quoted, ",")
+
+    whole = result.headers.select(F.col("folder").alias("file_path"), F.lit(0).cast("long").alias("line_no"), text("header").alias("line")).unionByName(
+        result.lines.select(F.col("folder").alias("file_path"), F.col("position").alias("line_no"), text("fields").alias("line"))
+    )
+    one_part = whole.where("line_no > 0").select("file_path", "line_no", F.lit(1).alias("part"))
+    write_parts(whole, one_part, os.path.join(out, "folders"))
+    named = result.other_headers.withColumns({c: text(c) for c in ("names", "header")})
+    write_csv(named, os.path.join(out, "other_headers"))
+    write_csv(result.rejected, os.path.join(out, "rejected"))
+    return result
+
+
+def join_csv_files(
+    spark: SparkSession, folder: str, columns: Sequence[str] = ("Taken_At", "VALUE", "reading", "pressure")
+) -> DataFrame:
+    """Chosen columns of the joined files of every folder, with each line's origin."""
+    use_utc(spark)
+    return join_files(read_table(spark, folder, "csv_file_lines"), read_table(spark, folder, "csv_files"), columns).rows
 
 
 def csv_folder_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,6 +44,5 @@ cols AS (
 )
 SELECT cols.file_path, cols."column", CAST(cols.position AS INTEGER) AS position,
        CASE WHEN votes.top IS NULL THEN 'string'
-            WHEN votes.top = 6 AND votes.has_int = 1 THEN 'double'
             ELSE ['string', 'timestamp', 'boolean', 'smallint', 'int', 'bigint', 'float', 'double'][votes.top + 1] END AS type
 FROM cols LEFT JOIN votes ON votes.file_path = cols.file_path AND votes.position = cols.position

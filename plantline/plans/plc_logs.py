@@ -16,7 +16,7 @@ tables; the ``run_*`` jobs write outputs.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ from plantline.functions.cells import composite_label, split_quoted, strip_bom
 from plantline.operators import mapping as M
 from plantline.operators.gaps import find_gaps, gap_threshold
 from plantline.operators.series import with_previous
-from plantline.session import materialize, read_table, use_utc
+from plantline.session import materialize, read_table, store, use_utc
 from plantline.sinks import files as S
 from plantline.sinks.csv import CSV_OPTIONS, write_csv
 from plantline.sources import delimited as D
@@ -70,13 +70,15 @@ class PlcIngest:
     classified: DataFrame
 
 
-def classify_plc_lines(lines: DataFrame, lookup: DataFrame) -> DataFrame:
+def classify_plc_lines(
+    lines: DataFrame, lookup: DataFrame, columns: Mapping[str, str] = D.PLC_COLUMNS, dialect: D.Dialect = D.PLC_DIALECT
+) -> DataFrame:
     """Every data line of the selected files with entity, typed cells and
     ``status``: ``kept``, ``control`` or the rejection reason (``unmapped_file``,
     ``field_count``, ``bad_time``, ``bad_value``)."""
     picked = lines.where(L.selected("file_path"))
     with_entity = M.attach_entity(picked, lookup, file_col="file_path")
-    typed = D.typed_lines(with_entity, D.PLC_COLUMNS, D.PLC_DIALECT)
+    typed = D.typed_lines(with_entity, columns, dialect)
     status = (
         F.when(F.col("entity").isNull(), F.lit("unmapped_file"))
         .when(F.col("reason").isNotNull(), F.col("reason"))
@@ -88,7 +90,11 @@ def classify_plc_lines(lines: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def ingest(lines: DataFrame, lookup: DataFrame) -> PlcIngest:
     """Kept rows and rejected lines of a PLC log line table."""
-    c = classify_plc_lines(lines, lookup)
+    return split_by_status(classify_plc_lines(lines, lookup))
+
+
+def split_by_status(c: DataFrame) -> PlcIngest:
+    """Kept rows and rejected lines of classified lines."""
     rows = c.where(F.col("status") == "kept").select(
         "entity",
         composite_label(["entity", "VarName"], "_").alias("entity_signal"),
@@ -285,9 +291,13 @@ def run_ingest_job(
     * ``rejected/``: rejected lines with their reason;
     * ``coverage/``: coverage statistics per file and signal;
     * ``collisions/``: signals starting at the same time in several files.
+
+    Every line is parsed once; all outputs come from the classified lines, kept
+    in the shared folder by status.
     """
     use_utc(spark)
-    result = ingest(lines, M.build_entity_map(entity_map))
+    classified = store(classify_plc_lines(lines, M.build_entity_map(entity_map)), "plc-lines", ["status"])
+    result = split_by_status(classified)
     rows = result.rows.withColumn("sub_folder", L.parent_folder("file_path", 2))
     ordered = rows.select(
         "file_path", "line_no", "var_name", "time", "var_value", "validity", "time_ms",

@@ -48,6 +48,7 @@ class Dialect:
     hook: Callable[[str | Column, Column], Column] = identity_hook
     null_tokens: tuple[str, ...] = ("",)
     header_names: tuple[str, ...] | None = field(default=None)
+    any_case: bool = False  # header names match in any letter case
 
 
 # Semicolon PLC logs: quoted text, decimal commas, day-first Paris time.
@@ -93,7 +94,7 @@ def with_fields(lines: DataFrame, dialect: Dialect) -> DataFrame:
         names = F.array(*[F.lit(n) for n in dialect.header_names])
         return lines.select("*", fields.alias("_fields"), names.alias("_header"))
     headers = lines.where(F.col("line_no") == 0).select(
-        F.col("file_path").alias("_hp"), fields.alias("_header")
+        F.col("file_path").alias("_hp"), (F.transform(fields, F.lower) if dialect.any_case else fields).alias("_header")
     )
     # one small row per file: broadcast after a size check, so the lines
     # are not shuffled by file; a huge file count falls back to a shuffle join
@@ -104,7 +105,8 @@ def with_fields(lines: DataFrame, dialect: Dialect) -> DataFrame:
 
 def cell(name: str, dialect: Dialect) -> Column:
     """The raw cell of column ``name`` after the hook; NULL for null tokens."""
-    raw = F.try_element_at(F.col("_fields"), F.array_position(F.col("_header"), F.lit(name)).cast("int"))
+    place = F.array_position("_header", name.lower() if dialect.any_case else name).cast("int")
+    raw = F.when(place > 0, F.try_element_at("_fields", place))
     hooked = dialect.hook(name, raw)
     return F.when(~raw.isin(list(dialect.null_tokens)), hooked)
 
@@ -290,8 +292,8 @@ def infer_column_types(lines: DataFrame, dialect: Dialect = PLC_DIALECT) -> Data
 
     Header names come from line 0; lines of another width are ignored; empty
     cells do not vote. A column takes the highest type seen (double > float >
-    bigint > int > smallint > boolean > timestamp > string); a float mixed
-    with an integer type gives double; no votes gives string. Returns
+    bigint > int > smallint > boolean > timestamp > string), so that integers
+    leave a float column as it is; no votes gives string. Returns
     ``file_path, column, position, type`` with 0-based positions.
     """
     df = with_fields(lines, dialect).where(F.size("_fields") == F.size("_header"))
@@ -308,17 +310,13 @@ def infer_column_types(lines: DataFrame, dialect: Dialect = PLC_DIALECT) -> Data
         "file_path", "position", classify_cell(dialect.hook(F.col("_name"), F.col("_raw")), dialect).alias("_rank")
     )
     r = TYPE_RANKS
-    votes = cells.groupBy("file_path", "position").agg(
-        F.max("_rank").alias("_top"),
-        F.max(F.col("_rank").between(r["smallint"], r["bigint"]).cast("int")).alias("_has_int"),
-    )
+    votes = cells.groupBy("file_path", "position").agg(F.max("_rank").alias("_top"))
     headers = lines.where(F.col("line_no") == 0).select(
         "file_path",
         F.posexplode(split_quoted(strip_bom("line"), dialect.sep, dialect.quote)).alias("position", "column"),
     )
     names = {v: k for k, v in r.items()}
     type_name = F.when(F.col("_top").isNull(), F.lit("string"))
-    type_name = type_name.when((F.col("_top") == r["float"]) & (F.col("_has_int") == 1), F.lit("double"))
     for rank, name in sorted(names.items()):
         type_name = type_name.when(F.col("_top") == rank, F.lit(name))
     out = headers.join(votes, ["file_path", "position"], "left")

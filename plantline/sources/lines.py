@@ -48,6 +48,17 @@ def read_lines(
     return number_lines(raw.withColumn("file_path", decoded_path("_uri")).drop("_uri"))
 
 
+def read_tree(spark: SparkSession, root: str, suffix: str | None = None) -> DataFrame:
+    """Walk the folder tree under ``root`` and read its files as lines.
+
+    ``file_path`` is the path below ``root``, so that moving a tree changes nothing.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    whole = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath()
+    below = F.split("file_path", rf"\Q{whole.rstrip('/')}/\E", 2)[1]
+    return read_lines(spark, root, suffix).withColumn("file_path", below)
+
+
 def decoded_path(uri: Column | str) -> Column:
     """A file path from the URL-encoded metadata path, keeping ``+`` as is."""
     u = F.col(uri) if isinstance(uri, str) else uri

@@ -20,6 +20,9 @@ TABLES = [
     "machine_events",
     "model_predictions",
     "tag_catalog",
+    "plc_tree_lines",
+    "csv_files",
+    "csv_file_lines",
 ]
 
 

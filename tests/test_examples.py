@@ -200,8 +200,8 @@ def test_type_inference_of_the_five_row_file(spark):
     lines = spark.createDataFrame([("h.csv", i, t) for i, t in enumerate(text)], "file_path string, line_no long, line string")
     dialect = D.Dialect(sep=",", header=True, time_format="yyyy-MM-dd'T'HH:mm:ss[.S]X", zone="UTC")
     got = {r.column: r.type for r in D.infer_column_types(lines, dialect).collect()}
-    # a float mixed with integers is widened to double; narrowest integers win otherwise
-    assert got == {"double": "double", "string": "string", "datetime": "timestamp", "long": "smallint", "short": "smallint"}
+    # integers leave a float column as it is; else the widest integer type wins
+    assert got == {"double": "float", "string": "string", "datetime": "timestamp", "long": "smallint", "short": "smallint"}
 
 
 def test_split_and_compact_parts(spark, scratch_dir):

@@ -68,6 +68,14 @@ def test_narrowed_brackets_give_the_same_median(spark):
 def test_preceding_total(spark):
     rows = [("a", i, i % 7) for i in range(1, 60)] + [("b", i, 1) for i in range(0, 5)]
     df = spark.createDataFrame(rows, "f string, pos long, b long")
-    out = {(r.f, r.pos): r.preceding for r in S.preceding_total(df, ["f"], "pos", "b", rows_per_bucket=8).collect()}
+    out = {(r.f, r.pos): r.preceding for r in S.preceding_total(df, ["f"], ["pos"], "b", rows_per_bucket=8).collect()}
     for f, pos, _ in rows:
         assert out[(f, pos)] == sum(b for ff, p, b in rows if ff == f and p < pos)
+
+
+def test_pieces_stay_even_with_wrong_and_equal_times(spark):
+    # made-up times: one is far off, and a third are equal
+    rows = [(0 if i % 3 else i, i) for i in range(20_000)] + [(10**15, -1)]
+    df = spark.createDataFrame(rows, "time long, line_no long").repartition(7)
+    sizes = [r["count"] for r in S.in_pieces(df, ["time", "line_no"], 1000).groupBy("_bucket").count().collect()]
+    assert sum(sizes) == len(rows) and max(sizes) <= 2000
