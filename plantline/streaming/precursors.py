@@ -9,10 +9,12 @@ that arrives later can change it:
   the newest time seen in both streams; an interval whose event time is
   older than that mark is then final, and its matched pairs and its
   missed-event row are written in the batch that passes the mark;
-* everything else (newer intervals and warnings that match nothing) is
-  written by ``finish`` once both inputs are complete.
+* everything else (newer intervals, warnings that match nothing, and whatever
+  an event that came later than that has changed) is written by ``finish`` once
+  both inputs are complete.
 
-Rows are never retracted; the union of all written rows is the full detail.
+Rows are never retracted. The union of all written rows is the full detail; an
+event later than ``lateness`` can only add to it what was written too early.
 """
 
 from __future__ import annotations
@@ -139,16 +141,11 @@ def finish(spark: SparkSession, out: str, label: str = "pre") -> DataFrame:
     """Write the rows not written yet, once both inputs are complete, and
     return every detail row written by the stream."""
     use_utc(spark)
-    ev_path, pr_path, marks_path, emitted_path = _stores(out)
-    ev = _read(spark, ev_path, EVENT_SCHEMA)
-    pr = _read(spark, pr_path, PREDICTION_SCHEMA)
-    detail = P.precursor_analysis(ev, pr, label)
-    last = None
-    if path_exists(spark, marks_path):
-        last = spark.read.parquet(marks_path).agg(F.max("mark")).collect()[0][0]
-    rest = detail if last is None else detail.where(
-        F.col("event_time").isNull() | (F.col("event_time") > F.lit(last))
-    )
+    ev_path, pr_path, _, emitted_path = _stores(out)
+    detail = P.precursor_analysis(_read(spark, ev_path, EVENT_SCHEMA), _read(spark, pr_path, PREDICTION_SCHEMA), label)
+    rest = detail
+    if path_exists(spark, emitted_path):
+        rest = detail.exceptAll(read_batches(spark, emitted_path, detail.schema).select(detail.columns))
     rest.write.mode("overwrite").parquet(os.path.join(out, "final"))
     return stream_detail(spark, out, detail.schema)
 
