@@ -4,6 +4,13 @@ For every source string the match is the candidate at the least Levenshtein
 distance (in Unicode characters); ties go to the candidate ranked first. The
 answer is exact: every candidate is considered, none is dropped or capped.
 
+Large candidate lists are searched through an index first. Two texts are within
+``d`` edits of each other only if removing up to ``d`` characters from each can
+give the same text, so texts meet by what is left of them. The search begins with
+one edit and goes on to two for the sources that found nothing; its work grows
+with the number of texts, not of pairs. Only sources without any candidate so near
+are compared with all candidates:
+
 Candidates are packed into arrays of at most ``chunk_size`` strings, sorted by
 rank. Each source meets each chunk once, as one row, and a fold over the
 chunk keeps the best candidate so far; the edit distance is computed with a
@@ -23,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantline.operators.series import join_null_safe
+from plantline.session import materialize
 
 # Distance reported when there is nothing to match.
 NO_MATCH_DISTANCE = 2147483647
@@ -31,6 +39,46 @@ DEFAULT_CHUNK_SIZE = 20_000
 DEFAULT_BROADCAST_CANDIDATES = 500_000
 DEFAULT_SALTS = 64
 
+# Candidate lists longer than this are searched through the index first.
+DEFAULT_INDEX_CANDIDATES = 5_000
+
+# Most edits that the index finds.
+INDEX_EDITS = 2
+
+
+def _shortened(text: Column) -> Column:
+    """The texts that are left when one character is removed."""
+    places = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text))).otherwise(F.array().cast("array<int>"))
+    return F.transform(places, lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
+
+
+def _remains(text: Column, edits: int) -> Column:
+    """Hashes of all that is left when up to ``edits`` characters are removed."""
+    last = F.array(text)
+    whole = last
+    for _ in range(edits):
+        last = F.array_distinct(F.flatten(F.transform(last, _shortened)))
+        whole = F.concat(whole, last)
+    return F.array_distinct(F.transform(whole, lambda left: F.xxhash64(left)))
+
+
+def _search_index(src: DataFrame, cands: DataFrame, group: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Best candidates within ``INDEX_EDITS`` edits, and the sources that have none."""
+    found = None
+    for edits in range(1, INDEX_EDITS + 1):
+        left = src.where(F.col("_skey").isNotNull()).select(*group, "source", "_skey", F.explode(_remains(F.col("_skey"), edits)).alias("_remains"))
+        right = cands.select(*group, "rank", "key", "text", F.explode(_remains(F.col("key"), edits)).alias("_remains"))
+        met = join_null_safe(left, right, [*group, "_remains"])
+        distance = F.call_function("levenshtein", F.col("_skey"), F.col("key"), F.lit(edits))
+        near = (
+            met.withColumn("d", distance).where(F.col("d") >= 0)
+            .groupBy(*group, "source").agg(F.min(F.struct("d", "rank", "text")).alias("_m"))
+        )
+        near = materialize(near)
+        src = materialize(join_null_safe(src, near.select(*group, "source"), [*group, "source"], "left_anti"))
+        found = near if found is None else found.unionByName(near)
+    return found, src
+
 
 def _fold(source_key: Column, cands: Column) -> Column:
     """Best (distance, rank, text) of a source over one sorted candidate array."""
@@ -62,6 +110,7 @@ def nearest(
     broadcast_candidates: int = DEFAULT_BROADCAST_CANDIDATES,
     salts: int = DEFAULT_SALTS,
     group_col: str | None = None,
+    index_candidates: int = DEFAULT_INDEX_CANDIDATES,
 ) -> DataFrame:
     """Nearest candidate of every distinct source value.
 
@@ -99,7 +148,8 @@ def nearest(
     )
     src = sources.select(*group, F.col(source_col).alias("source")).distinct()
     src = src.select(*group, "source", norm(F.col("source")).alias("_skey"))
-    spread = src.where(F.col("_skey").isNotNull()).select(
+    found, rest = _search_index(src, cands, group) if total > index_candidates else (None, src)
+    spread = rest.where(F.col("_skey").isNotNull()).select(
         "*", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("_chunk")
     )
     if total <= broadcast_candidates:
@@ -113,6 +163,8 @@ def nearest(
         F.col("_best.d").alias("d"), F.col("_best.rank").alias("rank"), F.col("_best.text").alias("text")
     )
     per_source = best.groupBy(*group, "source").agg(F.min(best_of).alias("_m"))
+    if found is not None:
+        per_source = per_source.unionByName(found)
     out = join_null_safe(src, per_source, [*group, "source"], "left")
     return out.select(
         *group,

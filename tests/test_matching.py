@@ -1,5 +1,7 @@
 """Nearest-string matching against a brute-force search in plain Python."""
 
+import random
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -102,6 +104,22 @@ def test_chunked_and_salted_paths_agree(spark):
     assert plain["Pump_1"] == ("pump_2", 1)
 
 
+def test_index_finds_the_same_as_a_full_comparison(spark):
+    # made-up tags in two groups, some alike, some far from everything
+    rng = random.Random(4)
+    def tag():
+        return "".join(rng.choice("aB1-é") for _ in range(rng.choice([0, 1, 2, 5, 6, 7])))
+
+    sources = [(g, tag()) for g in "xy" for _ in range(150)] + [("x", None), (None, "aB"), ("x", "nothing is near to this")]
+    candidates = {(g, tag()) for g in "xy" for _ in range(60)} | {(None, "ab1")}
+    ranked = [(g, text, rank) for rank, (g, text) in enumerate(sorted(candidates, key=str))]
+    left = spark.createDataFrame(sources, "g string, s string")
+    right = spark.createDataFrame(ranked, "g string, t string, r long")
+    got = X.nearest(left, "s", right, "t", "r", group_col="g", index_candidates=0).collect()
+    want = {(g, s, *brute_nearest(s, [(rank, t) for h, t, rank in ranked if h == g])) for g, s in sources}
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
 def test_no_candidates(spark):
     left = spark.createDataFrame([("a",)], "s string")
     right = spark.createDataFrame([], "t string, r long")
