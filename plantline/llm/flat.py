@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are taken together up to so many bytes; a longer text comes alone.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
