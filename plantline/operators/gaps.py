@@ -22,6 +22,9 @@ from plantline.operators.series import (
 
 DEFAULT_FACTOR = 10
 
+# Stand-ins of a gap that are made together.
+STAND_INS_AT_ONCE = 10_000
+
 
 def time_deltas(
     df: DataFrame,
@@ -126,6 +129,9 @@ def fill_gaps(
     with values interpolated linearly between the two readings. The output is
     ``by, time, value, filled``: every original timed reading (filled false)
     plus the stand-ins (filled true). Times are epoch microseconds.
+
+    Long gaps are cut into stretches of ``STAND_INS_AT_ONCE`` stand-ins, which are
+    dealt over the tasks, so a year of silence is not filled in one row.
     """
     base = readings.select(*by, time, value, *tiebreak).where(F.col(time).isNotNull())
     paired = with_previous(
@@ -141,14 +147,21 @@ def fill_gaps(
     step = (F.col("_med") / F.lit(1000)).cast("long")
     t0 = F.col(f"_p_{time}")
     v0 = F.col(f"_p_{value}")
-    stand_in = gaps.select(
+    stretch = step * F.lit(STAND_INS_AT_ONCE)
+    stretches = gaps.where(t0 + step < F.col(time)).select(
         *by,
         t0.alias("_t0"),
         F.col(time).alias("_t1"),
         v0.alias("_v0"),
         F.col(value).alias("_v1"),
-        F.explode(F.sequence(t0 + step, F.col(time) - F.lit(1), step)).alias(time),
-    ).where(F.col(time) < F.col("_t1"))
+        step.alias("_step"),
+        F.explode(F.sequence(t0 + step, F.col(time) - F.lit(1), stretch)).alias("_start"),
+    )
+    tasks = readings.sparkSession.sparkContext.defaultParallelism
+    end = F.least(F.col("_t1") - F.lit(1), F.col("_start") + F.col("_step") * F.lit(STAND_INS_AT_ONCE - 1))
+    stand_in = stretches.repartition(tasks, *by, "_start").select(
+        *by, "_t0", "_t1", "_v0", "_v1", F.explode(F.sequence("_start", end, F.col("_step"))).alias(time)
+    )
     frac = (F.col(time) - F.col("_t0")) / (F.col("_t1") - F.col("_t0"))
     stand_in = stand_in.select(
         *by,

@@ -7,10 +7,11 @@ with the chosen label) counts for an interval when it falls inside it,
 nothing (false alarms) and intervals that no warning matched (missed events),
 as a full outer join would.
 
-The join is done on (machine, time bucket): intervals are spread over the
-day buckets they cover, warnings fall in one bucket each. Every task then
-pairs a bucket's warnings with the few intervals covering it, however many
-rows one machine has, and each (warning, interval) pair is met exactly once.
+The join is done on (machine, block of time). Blocks are a day long, two days,
+four and so on; an interval is cut into the fewest blocks that cover its days,
+so ten years give tens of rows. A warning lies in one block of each length, and
+an interval's blocks don't overlap, so each (warning, interval) pair is met
+exactly once.
 Unmatched rows are found by anti joins on the row values, so repeated rows
 stay repeated without row ids.
 """
@@ -19,16 +20,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantline.functions.cells import minutes_between
 from plantline.operators.series import DEFAULT_ROWS_PER_BUCKET, with_previous
 from plantline.session import materialize
 
-# Width of the time buckets of the interval join, in microseconds (one day).
+# Length of the shortest time blocks of the interval join, in microseconds (one day).
 DEFAULT_BUCKET_MICROS = 86_400_000_000
 
+# Blocks are up to 2 ** LONGEST_BLOCK times as long, more than all time.
+LONGEST_BLOCK = 62
+
 DETAIL_COLUMNS = ["entity", "pred_time", "event_time", "minutes_before", "prediction", "event"]
 
 
@@ -73,6 +77,26 @@ class PrecursorParts:
     intervals: DataFrame
 
 
+def time_blocks(first: str, last: str) -> Column:
+    """The fewest blocks that cover the buckets from ``first`` to ``last``, and no others.
+
+    Block ``_b`` of ``_length`` n holds the buckets from ``_b * 2**n`` to the next
+    block. Of each length, only the outermost blocks inside the range can be
+    needed: an odd one at its start, an even one at its end.
+    """
+    return F.expr(
+        f"""
+        filter(flatten(transform(
+          transform(sequence(0, {LONGEST_BLOCK}), n -> struct(
+            n, -shiftright(-{first}, n) AS low, shiftright({last} + 1, n) - 1 AS high)),
+          s -> array(
+            struct(s.n AS _length, if(s.low <= s.high AND s.low % 2 != 0, s.low, NULL) AS _b),
+            struct(s.n AS _length, if(s.low <= s.high AND s.high % 2 = 0, s.high, NULL) AS _b))
+        )), block -> block._b IS NOT NULL)
+        """
+    )
+
+
 def precursor_parts(
     intervals: DataFrame, preds: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICROS
 ) -> PrecursorParts:
@@ -94,25 +118,24 @@ def precursor_parts(
         F.col("value").alias("p_value"),
     )
     b = F.lit(bucket_micros)
-    # an interval can only match when e0 < e1; spread it over its buckets
-    iv_b = iv.where(F.col("e0") < F.col("e1")).select(
-        "*",
-        F.lower("i_entity").alias("_ek"),
-        F.explode(
-            F.sequence(
-                F.floor(F.unix_micros("e0") / b), F.floor(F.unix_micros("e1") / b)
-            )
-        ).alias("_b"),
+    # an interval can only match when e0 < e1
+    cut = iv.where(F.col("e0") < F.col("e1")).withColumns(
+        {"_from": F.floor(F.unix_micros("e0") / b), "_to": F.floor(F.unix_micros("e1") / b)}
     )
+    iv_b = cut.select(*iv.columns, F.lower("i_entity").alias("_ek"), F.inline(time_blocks("_from", "_to")))
+    lengths = [r["_length"] for r in iv_b.select("_length").distinct().collect()]  # LONGEST_BLOCK + 1 at most
+    at = F.floor(F.unix_micros("p_time") / b)
     pr_b = pr.where(F.col("p_time").isNotNull()).select(
         "*",
         F.lower("p_entity").alias("_ek"),
-        F.floor(F.unix_micros("p_time") / b).alias("_b"),
+        F.inline(
+            F.array(*[F.struct(F.lit(n).alias("_length"), F.shiftright(at, n).alias("_b")) for n in sorted(lengths) or [0]])
+        ),
     )
     matched = materialize(
-        pr_b.join(iv_b, ["_ek", "_b"])
+        pr_b.join(iv_b, ["_ek", "_length", "_b"])
         .where((F.col("e0") < F.col("p_time")) & (F.col("p_time") <= F.col("e1")))
-        .drop("_ek", "_b")
+        .drop("_ek", "_length", "_b")
     )
     p_keys = ["p_entity", "p_time", "p_value"]
     i_keys = ["i_entity", "i_value", "e0", "e1"]

@@ -105,25 +105,46 @@ def batch_summary(readings: DataFrame) -> DataFrame:
     )
 
 
+def _line(order: Sequence[str]) -> Column:
+    """Place of a row in its file; a missing one comes first."""
+    return F.coalesce(F.col(order[-1]).cast("long"), F.lit(-(2**63)))
+
+
 def entity_stats(readings: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
     """Row count and the first and last time in file order per entity.
 
     First and last are the times of the timed rows that come first and last
-    in file order, not the minimum and maximum time.
+    in file order, not the minimum and maximum time. Rows are first summed up per
+    entity and file, which takes numbers only and so needs no sort; file names are
+    compared between the sums.
     """
-    timed_order = F.when(F.col("time").isNotNull(), file_order(order))
-    return readings.groupBy("entity").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min_by("time", timed_order).alias("first_time"),
-        F.max_by("time", timed_order).alias("last_time"),
+    files = list(order[:-1])
+    timed = F.when(F.col("time").isNotNull(), _line(order))
+    per_file = readings.groupBy("entity", *files).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min_by("time", timed).alias("_first"),
+        F.min(timed).alias("_first_line"),
+        F.max_by("time", timed).alias("_last"),
+        F.max(timed).alias("_last_line"),
+    )
+    first = F.when(F.col("_first_line").isNotNull(), file_order([*files, "_first_line"]))
+    last = F.when(F.col("_last_line").isNotNull(), file_order([*files, "_last_line"]))
+    return per_file.groupBy("entity").agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"),
+        F.min_by("_first", first).alias("first_time"),
+        F.max_by("_last", last).alias("last_time"),
     )
 
 
 def busiest_entity(readings: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
     """The entity with the most rows; a tie goes to the one seen first in
     file order. One row: entity, rows."""
-    counts = readings.groupBy("entity").agg(
-        F.count(F.lit(1)).alias("rows"), F.min(file_order(order)).alias("_first")
+    files = list(order[:-1])
+    per_file = readings.groupBy("entity", *files).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(_line(order)).alias("_line")
+    )
+    counts = per_file.groupBy("entity").agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"), F.min(file_order([*files, "_line"])).alias("_first")
     )
     return counts.orderBy(F.col("rows").desc(), F.col("_first").asc()).limit(1).select("entity", "rows")
 
@@ -203,9 +224,8 @@ def replicate_entity(
     # the source frame is a single row, so broadcasting it is bounded
     chosen = F.broadcast(src.select("entity"))
     rows = readings.join(chosen, "entity").where(F.col("time").isNotNull())
-    bounds = rows.groupBy("entity").agg(
-        F.min_by("time", file_order(order)).alias("_first"),
-        F.max_by("time", file_order(order)).alias("_last"),
+    bounds = entity_stats(rows, order).select(
+        "entity", F.col("first_time").alias("_first"), F.col("last_time").alias("_last")
     )
     names = F.array(*[F.lit(n) for n in new_entities])
     copies = rows.join(F.broadcast(bounds), "entity").select(

@@ -271,6 +271,31 @@ def test_fill_gaps_interpolates_inside_gaps(spark):
     assert sum(1 for *_, filled in out if not filled) == len(secs)
 
 
+def test_a_long_gap_is_filled_in_stretches(spark, monkeypatch):
+    monkeypatch.setattr(G, "STAND_INS_AT_ONCE", 7)
+    secs = [*range(12), 112]
+    r = readings_frame(spark, [(s * 1_000_000, "x", "m", float(s), 1, "f", i) for i, s in enumerate(secs)])
+    out = sorted((row.time, row.value) for row in G.fill_gaps(r).collect() if row.filled)
+    assert [t for t, _ in out] == [s * 1_000_000 for s in range(12, 112)]
+    assert all(abs(v - t / 1_000_000) < 1e-9 for t, v in out)
+
+
+def test_machines_are_summed_up_without_sorting(spark):
+    # made-up rows: file order is not time order, one line has no number, one row no time
+    rows = [
+        (5, "x", "m", 1.0, 1, "b", 1), (9, "x", "m", 1.0, 1, "a", 2), (None, "x", "m", 1.0, 1, "a", 1),
+        (3, "x", "m", 1.0, 1, "b", 10), (7, "x", "n", 1.0, 1, "a", None), (8, "x", "n", 1.0, 1, "a", 3),
+        (None, "x", "o", 1.0, 1, "c", 1),
+    ]
+    r = readings_frame(spark, rows)
+    stats = R.entity_stats(r)
+    assert sorted(tuple(x) for x in stats.collect()) == [("m", 4, 9, 3), ("n", 2, 7, 8), ("o", 1, None, None)]
+    assert tuple(R.busiest_entity(r).first()) == ("m", 4)
+    # only the sums per file, the second of two pairs of aggregations, compare names
+    plan = stats._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan.splitlines()[-3] + plan.splitlines()[-2]
+
+
 def test_scores_follow_the_counts(spark):
     from plantline.plans import precursors as jobs
     from tests.helpers import data_folder

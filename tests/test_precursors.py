@@ -65,3 +65,27 @@ def test_lead_time_by_entity_counts(spark):
     assert sum(r.predictions for r in by) >= len(lonely)
     assert sum(r.intervals for r in by) >= sum(r.detected for r in by) > 0
     assert len(matched) > 0
+
+
+def test_few_blocks_cover_exactly_the_range(spark):
+    ranges = [(a, b) for a in range(-9, 12, 2) for b in range(a, 19, 3)] + [(0, 0), (19_000, 22_651), (-1, 0)]
+    df = spark.createDataFrame(ranges, "a long, b long").select("a", "b", P.time_blocks("a", "b").alias("blocks"))
+    for a, b, blocks in df.collect():
+        covered = [i for n, k in blocks for i in range(k << n, (k + 1) << n)]
+        assert sorted(covered) == list(range(a, b + 1))
+        assert len(blocks) <= 2 * (b - a + 1).bit_length()
+
+
+def test_warnings_in_an_interval_of_years(spark):
+    # made-up events ten years apart
+    day = dt.timedelta(days=1)
+    events = spark.createDataFrame(
+        [("m", ts(0), ts(1), "jam"), ("m", ts(0) + 3650 * day, ts(1) + 3650 * day, "leak")],
+        "entity string, time timestamp, `end` timestamp, value string",
+    )
+    inside = [ts(1, 0, 1), ts(5) + 7 * day, ts(2) + 2048 * day, ts(0) + 3650 * day]
+    outside = [ts(1), ts(0, 0, 1) + 3650 * day]
+    preds = spark.createDataFrame([("M", t, "pre") for t in inside + outside], "entity string, time timestamp, value string")
+    rows = P.precursor_analysis(events, preds).collect()
+    assert sorted(r.pred_time for r in rows if r.event == "leak") == sorted(inside)
+    assert sorted(r.pred_time for r in rows if r.event is None) == sorted(outside)
