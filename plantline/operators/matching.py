@@ -4,12 +4,12 @@ For every source string the match is the candidate at the least Levenshtein
 distance (in Unicode characters); ties go to the candidate ranked first. The
 answer is exact: every candidate is considered, none is dropped or capped.
 
-Large candidate lists are searched through an index first. Two texts are within
-``d`` edits of each other only if removing up to ``d`` characters from each can
-give the same text, so texts meet by what is left of them. The search begins with
-one edit and goes on to two for the sources that found nothing; its work grows
-with the number of texts, not of pairs. Only sources without any candidate so near
-are compared with all candidates:
+Large candidate lists are searched in blocks: every block of sources meets every
+chunk of candidates in one task, which rules most pairs out by their signatures
+before it computes a distance (``near_texts``). Memory is bounded by the two block
+sizes, and the number of tasks grows with the number of pairs.
+
+Short candidate lists go through a fold instead:
 
 Candidates are packed into arrays of at most ``chunk_size`` strings, sorted by
 rank. Each source meets each chunk once, as one row, and a fold over the
@@ -26,9 +26,13 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from plantline.operators.near_texts import nearest_texts
 from plantline.operators.series import join_null_safe
 from plantline.session import materialize
 
@@ -39,45 +43,49 @@ DEFAULT_CHUNK_SIZE = 20_000
 DEFAULT_BROADCAST_CANDIDATES = 500_000
 DEFAULT_SALTS = 64
 
-# Candidate lists longer than this are searched through the index first.
+# Candidate lists longer than this are searched in blocks.
 DEFAULT_INDEX_CANDIDATES = 5_000
 
-# Most edits that the index finds.
-INDEX_EDITS = 2
-
-
-def _shortened(text: Column) -> Column:
-    """The texts that are left when one character is removed."""
-    places = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text))).otherwise(F.array().cast("array<int>"))
-    return F.transform(places, lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
-
-
-def _remains(text: Column, edits: int) -> Column:
-    """Hashes of all that is left when up to ``edits`` characters are removed."""
-    last = F.array(text)
-    whole = last
-    for _ in range(edits):
-        last = F.array_distinct(F.flatten(F.transform(last, _shortened)))
-        whole = F.concat(whole, last)
-    return F.array_distinct(F.transform(whole, lambda left: F.xxhash64(left)))
-
-
-def _search_index(src: DataFrame, cands: DataFrame, group: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Best candidates within ``INDEX_EDITS`` edits, and the sources that have none."""
-    found = None
-    for edits in range(1, INDEX_EDITS + 1):
-        left = src.where(F.col("_skey").isNotNull()).select(*group, "source", "_skey", F.explode(_remains(F.col("_skey"), edits)).alias("_remains"))
-        right = cands.select(*group, "rank", "key", "text", F.explode(_remains(F.col("key"), edits)).alias("_remains"))
-        met = join_null_safe(left, right, [*group, "_remains"])
-        distance = F.call_function("levenshtein", F.col("_skey"), F.col("key"), F.lit(edits))
-        near = (
-            met.withColumn("d", distance).where(F.col("d") >= 0)
-            .groupBy(*group, "source").agg(F.min(F.struct("d", "rank", "text")).alias("_m"))
-        )
-        near = materialize(near)
-        src = materialize(join_null_safe(src, near.select(*group, "source"), [*group, "source"], "left_anti"))
-        found = near if found is None else found.unionByName(near)
-    return found, src
+_NOTHING = [pa.array([], pa.int32()), pa.array([], pa.int64()), pa.array([], pa.string())]
+
+# Sources that meet a chunk of candidates in one task.
+SOURCES_AT_ONCE = 2_000
+
+# Most tasks that the blocks are dealt to; each then takes several in turn.
+MOST_TASKS = 2_000
+
+
+def _search_blocks(src: DataFrame, arrays: DataFrame, group: list[str], chunks: Column) -> DataFrame:
+    """Best candidate of every source in each chunk of its group: ``source, _best``."""
+    sources = src.where(F.col("_skey").isNotNull())
+    sizes = sources.groupBy(*group).count().agg(F.max("count"), F.count(F.lit(1))).first()
+    shares = max(1, math.ceil((sizes[0] or 0) / SOURCES_AT_ONCE))
+    spread = sources.select("*", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("_chunk")).withColumn(
+        "_share", F.pmod(F.xxhash64("_skey"), F.lit(shares)).cast("int")
+    )
+    copies = arrays.select("*", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("_share"))
+    keys = [*group, "_chunk", "_share"]
+    schema = T.StructType(
+        [*[src.schema[c] for c in [*group, "source"]], T.StructField("d", T.IntegerType()),
+         T.StructField("rank", T.LongType()), T.StructField("text", T.StringType())]
+    )
+
+    def search(own: pa.Table, chunk: pa.Table) -> pa.Table:
+        if not own.num_rows or not chunk.num_rows:
+            return pa.table([pa.array([], f.type) for f in own.select([*group, "source"]).schema] + _NOTHING, names=schema.names)
+        cands = pa.concat_arrays([c.flatten() for c in chunk["_cands"].chunks])
+        places, distances = nearest_texts(own["_skey"].to_pylist(), pc.struct_field(cands, "key").to_pylist())
+        found = [pc.struct_field(cands, name).take(pa.array(places)) for name in ("rank", "text")]
+        return pa.table([*own.select([*group, "source"]).columns, pa.array(distances, pa.int32()), *found], names=schema.names)
+
+    # few bytes but much work: a fixed number of tasks is not merged into fewer
+    tasks = min(MOST_TASKS, shares * max(1, sizes[1]) * 2)
+    best = (
+        spread.repartition(tasks, *keys).groupBy(*keys)
+        .cogroup(copies.repartition(tasks, *keys).groupBy(*keys))
+        .applyInArrow(search, schema)
+    )
+    return best.select(*group, "source", F.struct("d", "rank", "text").alias("_best"))
 
 
 def _fold(source_key: Column, cands: Column) -> Column:
@@ -99,6 +107,22 @@ def _fold(source_key: Column, cands: Column) -> Column:
     return F.aggregate(cands, init, step)
 
 
+def _search_by_fold(
+    src: DataFrame, arrays: DataFrame, group: list[str], chunks: Column, by_broadcast: bool, salts: int
+) -> DataFrame:
+    """The same for a short list of candidates, without leaving the JVM."""
+    spread = src.where(F.col("_skey").isNotNull()).select(
+        "*", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("_chunk")
+    )
+    if by_broadcast:
+        joined = join_null_safe(spread, F.broadcast(arrays), [*group, "_chunk"])
+    else:
+        salted = spread.withColumn("_salt", F.pmod(F.xxhash64("_skey"), F.lit(salts)))
+        copies = arrays.select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
+        joined = join_null_safe(salted, copies, [*group, "_chunk", "_salt"])
+    return joined.select(*group, "source", _fold(F.col("_skey"), F.col("_cands")).alias("_best"))
+
+
 def nearest(
     sources: DataFrame,
     source_col: str,
@@ -142,29 +166,22 @@ def nearest(
     else:
         chunks = F.lit(chunks_of.get((), 1))
     arrays = (
-        cands.withColumn("_chunk", F.pmod(F.xxhash64("text"), chunks))
+        cands.withColumn("_chunk", F.pmod(F.xxhash64("text"), chunks).cast("int"))
         .groupBy(*group, "_chunk")
         .agg(F.array_sort(F.collect_list(F.struct("rank", "key", "text"))).alias("_cands"))
     )
     src = sources.select(*group, F.col(source_col).alias("source")).distinct()
     src = src.select(*group, "source", norm(F.col("source")).alias("_skey"))
-    found, rest = _search_index(src, cands, group) if total > index_candidates else (None, src)
-    spread = rest.where(F.col("_skey").isNotNull()).select(
-        "*", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("_chunk")
-    )
-    if total <= broadcast_candidates:
-        joined = join_null_safe(spread, F.broadcast(arrays), [*group, "_chunk"])
+    if total > index_candidates:
+        best = _search_blocks(src, arrays, group, chunks)
     else:
-        salted = spread.withColumn("_salt", F.pmod(F.xxhash64("_skey"), F.lit(salts)))
-        copies = arrays.select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
-        joined = join_null_safe(salted, copies, [*group, "_chunk", "_salt"])
-    best = joined.select(*group, "source", _fold(F.col("_skey"), F.col("_cands")).alias("_best"))
+        best = _search_by_fold(src, arrays, group, chunks, total <= broadcast_candidates, salts)
     best_of = F.struct(
         F.col("_best.d").alias("d"), F.col("_best.rank").alias("rank"), F.col("_best.text").alias("text")
     )
     per_source = best.groupBy(*group, "source").agg(F.min(best_of).alias("_m"))
-    if found is not None:
-        per_source = per_source.unionByName(found)
+    if total > index_candidates:  # searched once, however often the result is read
+        per_source = materialize(per_source)
     out = join_null_safe(src, per_source, [*group, "source"], "left")
     return out.select(
         *group,

@@ -124,3 +124,12 @@ def test_no_candidates(spark):
     left = spark.createDataFrame([("a",)], "s string")
     right = spark.createDataFrame([], "t string, r long")
     assert [tuple(r) for r in X.nearest(left, "s", right, "t", "r").collect()] == [("a", "", 2147483647)]
+
+
+def test_long_texts_are_searched_whole(spark):
+    # made-up descriptions; what is left after two removals would be millions of texts each
+    long = "".join(random.Random(7).choice("abcdefgh") for _ in range(3000))
+    left = spark.createDataFrame([(long,), (long[:1500],)], "s string")
+    right = spark.createDataFrame([(long[:700] + "-" + long[703:], 1), (long[:1499] + "--", 2)], "t string, r long")
+    got = {len(r.source): (r.match[-2:], r.distance) for r in X.nearest(left, "s", right, "t", "r", index_candidates=0).collect()}
+    assert got == {3000: (long[-2:], 3), 1500: ("--", 2)}
