@@ -1,7 +1,7 @@
 """Incremental jobs read each batch a fixed, small number of times."""
 
 from plantline.functions.cells import split_quoted
-from plantline.streaming import ingest
+from plantline.streaming import common, ingest
 
 
 def counted(spark, df):
@@ -16,6 +16,12 @@ def counted(spark, df):
     return df.mapInArrow(count, df.schema), seen
 
 
+def test_upsert_computes_its_rows_once(spark, tmp_path):
+    rows, seen = counted(spark, spark.range(10).selectExpr("id", "id * 2 AS twice"))
+    table = common.upsert(spark, str(tmp_path / "table"), rows, ["id"])
+    assert table.count() == 10 and seen.value == 10
+
+
 def test_plc_batch_is_parsed_once(spark, tmp_path, monkeypatch):
     lines = ["VarName;TimeString;VarValue;Validity;Time_ms"] + [f'"a";"01.02.2023 10:00:0{i}";{i},5;1;3' for i in range(9)]
     path = "exports/e/Htc/pump_1.csv"
