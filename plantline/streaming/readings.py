@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plantline.operators import readings as R
 from plantline.operators.series import join_null_safe, with_previous
-from plantline.session import use_utc
+from plantline.session import materialize, use_utc
 from plantline.streaming.common import (
     BATCH_COLUMN,
     next_version,
@@ -183,7 +183,8 @@ def start_gap_alerts(
         )
         write_batch(new, store, batch_id, ("_day",))
         write_batch(new.select("entity", "_day").distinct(), days_root, batch_id)
-        spans = new.groupBy("entity").agg(F.min("time").alias("_lo"), F.max("time").alias("_hi"))
+        # a row per machine, which every later step reads
+        spans = materialize(new.groupBy("entity").agg(F.min("time").alias("_lo"), F.max("time").alias("_hi")))
         # days with stored readings next to each touched span, from the small day index
         days = spark.read.schema(DAYS_SCHEMA).parquet(days_root).select("entity", "_day").distinct()
         around = (
@@ -211,14 +212,17 @@ def start_gap_alerts(
         )
         mine = stored.join(spans, "entity")
         # nearest stored neighbours outside the span bound the recomputation
-        before = mine.where(F.col("time") < F.col("_lo")).groupBy("entity").agg(F.max("time").alias("_prev"))
-        after = mine.where(F.col("time") > F.col("_hi")).groupBy("entity").agg(F.min("time").alias("_next"))
-        bounds = spans.join(before, "entity", "left").join(after, "entity", "left").select(
+        neighbours = mine.groupBy("entity").agg(
+            F.max(F.when(F.col("time") < F.col("_lo"), F.col("time"))).alias("_prev"),
+            F.min(F.when(F.col("time") > F.col("_hi"), F.col("time"))).alias("_next"),
+        )
+        bounds = spans.join(neighbours, "entity", "left").select(
             "entity",
             F.coalesce("_prev", "_lo").alias("_from"),
             F.coalesce("_next", "_hi").alias("_to"),
             "_lo",
         )
+        bounds = materialize(bounds)  # else the store is read again for each use
         window = mine.drop("_lo", "_hi").join(bounds, "entity").where(
             (F.col("time") >= F.col("_from")) & (F.col("time") <= F.col("_to"))
         )

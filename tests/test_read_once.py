@@ -1,7 +1,7 @@
 """Incremental jobs read each batch a fixed, small number of times."""
 
 from plantline.functions.cells import split_quoted
-from plantline.streaming import common, ingest
+from plantline.streaming import common, ingest, readings
 
 
 def counted(spark, df):
@@ -41,6 +41,25 @@ def test_plc_batch_is_parsed_once(spark, tmp_path, monkeypatch):
     assert [seen.value for seen in counters] == [3 * len(lines)]
 
 
+def test_alerts_read_a_batch_three_times(spark, tmp_path, monkeypatch):
+    hours = [0, 1, 1, 3, 9]
+    rows = [(h * 3_600_000_000, "s", "m", 1.0, 1, "f", i) for i, h in enumerate(hours)]
+    spark.createDataFrame(rows, readings.READING_SCHEMA).write.parquet(str(tmp_path / "in"))
+    counters, plain = [], readings.reading_stream
+
+    def reading_stream(*args):
+        df, seen = counted(spark, plain(*args))
+        counters.append(seen)
+        return df
+
+    monkeypatch.setattr(readings, "reading_stream", reading_stream)
+    out = str(tmp_path / "out")
+    ingest.run_until_caught_up(readings.start_gap_alerts(spark, str(tmp_path / "in"), out, str(tmp_path / "progress")))
+    assert sorted(r.line_no for r in readings.gap_alerts(spark, out).collect()) == [1, 3, 4]
+    # for the store, its days and the span of each machine
+    assert [seen.value for seen in counters] == [3 * len(rows)]
+
+
 def test_lines_split_alike_with_and_without_quoted_separators(spark):
     # made-up lines with separators inside quotes and doubled quotes
     lines = {'"a";b;': ["a", "b", ""], '"a;b";c': ["a;b", "c"], '"q""r";1': ['q"r', "1"], "": [""]}
