@@ -1,7 +1,7 @@
 """Documents that hold passages of a benchmark, also reworded ones.
 
 1. TF-IDF: how rare each word is, counted once over all documents.
-2. A randomised SVD of TF-IDF passages of the documents gives a latent space in
+2. A randomised SVD of the TF-IDF passages of all documents gives a latent space in
    which words that occur in the same company lie near each other.
 3. Every document is read in windows as long as the benchmark's items. A window
    is a candidate for an item if their TF-IDF cosine reaches ``LEAST_COSINE``, as
@@ -11,10 +11,11 @@
 4. A candidate is a leak if its longest common subsequence with the item covers
    enough of the item's words; a looser match must also hold the item's answer.
 
-The latent space is fitted on about ``SAMPLE`` passages and its ``VOCABULARY`` most
-usual words; every window of every document is searched in it. The benchmark is
-taken in blocks of ``ITEMS_AT_ONCE`` items, which bounds what every worker gets,
-however long the benchmark is.
+The latent space has the ``VOCABULARY`` words that most documents hold, and every
+passage of every document counts in it. The documents' words are hashed and written
+once for that; each step of the decomposition then reads only their numbers. The
+benchmark is taken in blocks of ``ITEMS_AT_ONCE`` items, which bounds what every
+worker gets, however long the benchmark is.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -35,13 +37,19 @@ from plantline.session import materialize
 
 ITEMS_AT_ONCE = 500
 
-# The latent space: documents that give a passage, words in each, words and directions kept.
-SAMPLE = 10_000
+# The latent space: words in a passage, words and directions kept.
 PASSAGE = 64
 VOCABULARY = 20_000
 DIRECTIONS = 48
 POWER_STEPS = 3
 
+# Words of the documents that one task multiplies, as each task gives a whole matrix.
+WORDS_IN_PART = 20_000_000
+# Matrices are summed in so many blocks of rows.
+BLOCKS = 16
+# Words counted together before their counts are passed on.
+COUNTED_AT_ONCE = 2_000_000
+
 # Windows start at every so many words and are a multiple of that long.
 STRIDE = 8
 # Steps whose scores are held at once.
@@ -122,130 +130,172 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _places(known: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Place of each word among the known ones; their number for any other."""
-    if not len(known):
-        return np.zeros(len(words), np.int64)
-    at = np.minimum(np.searchsorted(known, words), len(known) - 1)
-    return np.where(known[at] == words, at, len(known))
+    # hashes are spread evenly, so their first 16 bits lead close to the place
+    counts = np.bincount((known >> np.uint64(48)).astype(np.int64), minlength=1 << 16)
+    at = (np.cumsum(counts) - counts)[(words >> np.uint64(48)).astype(np.int64)]
+    ended = np.append(known, np.uint64(2**64 - 1))
+    for _ in range(counts.max()):
+        at += ended[at] < words
+    return np.where(ended[at] == words, at, len(known))
 
 
-def _document_counts(docs: DataFrame, known: np.ndarray) -> tuple[int, np.ndarray]:
-    """Number of texts, and how many of them hold each known word."""
+def _rows_of(column: pa.Array, kind: type | np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers stored as binary values, all in one array, and each row's first."""
+    data, offsets = flat.flat_bytes(column)
+    return np.frombuffer(data.tobytes(), kind), offsets // np.dtype(kind).itemsize
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, texts = np.zeros(len(known), np.int64), 0
-        for batch in flat.text_slices(batches, "text"):
-            words, first = words_of(batch.column("text"))
-            at = _places(known, words)
-            own = np.repeat(np.arange(batch.num_rows), np.diff(first))
-            seen = at < len(known)
-            pairs = flat.distinct(own[seen] * len(known) + at[seen])
-            held += np.bincount(pairs % len(known), minlength=len(known))
-            texts += batch.num_rows
-        used = np.flatnonzero(held)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(used, -1), pa.int64()), pa.array(np.append(held[used], texts), pa.int64())],
-            names=["word", "texts"],
-        )
-
-    rows = (
-        docs.select("text").mapInArrow(counted, "word long, texts long")
-        .groupBy("word").agg(F.sum("texts").alias("texts")).toPandas()  # a row per known word at most
-    )
-    held = np.zeros(len(known) + 1, np.int64)
-    held[rows["word"].to_numpy(int)] = rows["texts"]
-    return int(held[-1]), held[:-1]
 
+def _stored(numbers: np.ndarray, first: np.ndarray) -> pa.Array:
+    """The reverse of ``_rows_of``."""
+    offsets = pa.py_buffer((first * numbers.itemsize).astype(np.int64))
+    column = pa.Array.from_buffers(pa.large_binary(), len(first) - 1, [None, offsets, pa.py_buffer(numbers.tobytes())])
+    return column.cast(pa.binary())
 
-def _sampled_passages(docs: DataFrame) -> DataFrame:
-    """A passage from each of about ``SAMPLE`` documents, as the hashes of its words."""
 
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hashed_texts(docs: DataFrame) -> DataFrame:
+    """The hashes of each text's words."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in flat.text_slices(batches, "text"):
-            words, first = words_of(batch.column("text"))
-            cut = []
-            for start, end in zip(first.tolist(), first[1:].tolist()):
-                if start < end:  # the first word's hash picks the place
-                    start += int(words[start]) % max(end - start - PASSAGE + 1, 1)
-                    cut.append(words[start : min(start + PASSAGE, end)].tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(cut, pa.binary())], names=["words"])
+            yield pa.RecordBatch.from_arrays([_stored(*words_of(batch.column("text")))], names=["words"])
 
-    share = min(1.0, SAMPLE / max(docs.count(), 1))
-    # few parts, as each gives a whole matrix in every step of the decomposition
-    return materialize(docs.select("text").sample(share, seed=5).mapInArrow(passages, "words binary").repartition(4))
+    return materialize(docs.select("text").mapInArrow(hashed, "words binary"))
 
 
-def _usual_words(passages: DataFrame) -> np.ndarray:
-    """The words that most passages hold, in order; none that only one holds."""
+def _document_counts(texts: DataFrame) -> DataFrame:
+    """How many texts hold each word."""
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summed(held: list[np.ndarray]) -> pa.RecordBatch:
+        words, times = count_keys(np.concatenate([*held, np.zeros(0, np.uint64)]))
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times, pa.int64())], names=["word", "texts"])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in flat.text_slices(batches, "words"):
+            words, first = _rows_of(batch.column("words"), np.uint64)
+            held += [flat.distinct(words[start:end]) for start, end in zip(first.tolist(), first[1:].tolist())]
+            size += len(words)
+            if size > COUNTED_AT_ONCE:
+                yield summed(held)
+                held, size = [], 0
+        yield summed(held)
+
+    return materialize(texts.mapInArrow(counted, "word long, texts long").groupBy("word").agg(F.sum("texts").alias("texts")))
+
+
+def _weighted_passages(texts: DataFrame, vocabulary: np.ndarray, weight: np.ndarray) -> DataFrame:
+    """All passages of each text: the numbers of their words, and 1 over the squared TF-IDF length.
+
+    A passage has ``PASSAGE`` numbers; words that weigh nothing have the number after the last.
+    """
+    kind = np.min_scalar_type(len(vocabulary))
+    weight = np.append(weight, 0)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in flat.text_slices(batches, "words"):
+            words, first = _rows_of(batch.column("words"), np.uint64)
+            at = _places(vocabulary, words)
+            sizes = np.diff(first)
+            opens = np.concatenate(([0], np.cumsum(-(-sizes // PASSAGE))))
+            numbers = np.full(opens[-1] * PASSAGE, len(vocabulary), kind)
+            telling = np.flatnonzero(weight[at] > 0)
+            place = (np.arange(len(words)) + np.repeat(opens[:-1] * PASSAGE - first[:-1], sizes))[telling]
+            numbers[place] = at[telling]
+            held, times = count_keys(place // PASSAGE * len(weight) + at[telling])
+            squares = np.bincount(held // len(weight), (times * weight[held % len(weight)]) ** 2, minlength=opens[-1])
+            shares = (1 / np.maximum(squares, 1e-12)).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([_stored(numbers, opens * PASSAGE), _stored(shares, opens)], names=["words", "shares"])
+
+    return materialize(texts.mapInArrow(cut, "words binary, shares binary"))
+
+
+def _multiplied(passages: DataFrame, weight: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The passages' TF-IDF matrix, transposed, times the matrix itself, times ``vectors``.
+
+    Every task multiplies its own passages, and the products are summed by blocks of rows.
+    """
+    kind = np.min_scalar_type(len(weight))
+    table = np.vstack([vectors * weight[:, None], np.zeros(vectors.shape[1])]).astype(np.float32)
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(table.T.shape)
+        for batch in flat.text_slices(batches, "words"):
+            numbers = _rows_of(batch.column("words"), kind)[0].reshape(-1, PASSAGE)
+            shares = _rows_of(batch.column("shares"), np.float32)[0]
+            places = np.zeros((len(numbers), table.shape[1]), np.float32)
+            for i in range(0, len(numbers), 64):  # few enough for the processor's cache
+                places[i : i + 64] = (np.ones((1, PASSAGE), np.float32) @ table.take(numbers[i : i + 64], axis=0))[:, 0]
+            telling = np.flatnonzero(numbers.ravel() < len(weight))
+            word, passage = numbers.ravel()[telling].astype(np.int64), telling // PASSAGE
+            for sums, along in zip(total, np.ascontiguousarray((places * shares[:, None]).T)):
+                sums += np.bincount(word, along[passage], minlength=len(table))
+        blocks = [block.astype(np.float32).tobytes() for block in np.array_split(total.T[:-1], BLOCKS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array(blocks, pa.binary())], names=["block", "sums"])
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            held = [flat.distinct(np.frombuffer(p.as_py(), np.uint64)) for p in batch.column("words")]
-            words = np.concatenate([*held, np.zeros(0, np.uint64)])
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64))], names=["word"])
+            for block, sums in zip(batch.column("block").to_pylist(), batch.column("sums")):
+                totals[block] = totals.get(block, 0) + np.frombuffer(sums.as_buffer(), np.float32).astype(float)
+        columns = [pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=["block", "sums"])
 
-    counts = passages.mapInArrow(distinct, "word long").groupBy("word").count().where("count > 1")
-    rows = counts.orderBy(F.desc("count"), "word").limit(VOCABULARY).select("word").toPandas()
-    return np.sort(rows["word"].to_numpy(np.int64).view(np.uint64))
+    rows = passages.mapInArrow(products, "block int, sums binary").repartition(BLOCKS, "block").mapInArrow(summed, "block int, sums binary")
+    blocks = dict(rows.collect())  # one matrix, however many passages there are
+    total = np.concatenate([np.frombuffer(blocks[i], float) for i in range(BLOCKS)]) if blocks else np.zeros(vectors.size)
+    return total.reshape(vectors.shape) * weight[:, None]
 
 
-def _latent_space(passages: DataFrame, vocabulary: np.ndarray, weight: np.ndarray) -> np.ndarray:
+def _latent_space(passages: DataFrame, weight: np.ndarray) -> np.ndarray:
     """Place of each word in the latent space, times its idf; a last row of zeros.
 
     These are the first right singular vectors of the passages' TF-IDF matrix, over
-    their singular values, so that no direction outweighs the others. Each step
-    multiplies the matrix and its transpose with a block of vectors: every task does
-    so for its own passages, and the products are summed.
+    their singular values, so that no direction outweighs the others. They are found by
+    subspace iteration; the last product also gives the values (Nystrom's method).
     """
-    size = min(DIRECTIONS, len(vocabulary))
-    weight = np.append(weight, 0)
-    if not size:
-        return np.zeros((1, 1), np.float32)
-    basis = np.random.Generator(np.random.PCG64(5)).standard_normal((len(vocabulary), size))
-
-    def multiply(vectors: np.ndarray) -> np.ndarray:
-        vectors = vectors.astype(np.float32)
-
-        def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(vectors)
-            for batch in batches:
-                for passage in batch.column("words"):
-                    at = _places(vocabulary, np.frombuffer(passage.as_py(), np.uint64))
-                    held, times = np.unique_counts(at[at < len(vocabulary)])
-                    values = (times * weight[held]).astype(np.float32)
-                    values /= max(np.linalg.norm(values), 1e-12)
-                    total[held] += np.outer(values, values @ vectors[held])
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["product"])
-
-        parts = passages.mapInArrow(products, "product binary").collect()
-        return sum(np.frombuffer(p["product"], np.float32).reshape(vectors.shape).astype(float) for p in parts)
-
+    size = min(DIRECTIONS, len(weight))
+    if not weight.any():
+        return np.zeros((len(weight) + 1, 1), np.float32)
+    product = np.random.Generator(np.random.PCG64(5)).standard_normal((len(weight), size))
     for _ in range(POWER_STEPS):
-        basis = np.linalg.qr(multiply(basis))[0]
-    squares, turn = np.linalg.eigh(basis.T @ multiply(basis))
+        basis = np.linalg.qr(product)[0]
+        product = _multiplied(passages, weight, basis)
+    core = basis.T @ product
+    squares, turn = np.linalg.eigh((core + core.T) / 2)
     real = squares > 1e-4 * squares.max()
-    places = basis @ turn[:, real] / np.sqrt(squares[real])
-    return np.vstack([places * weight[:-1, None], np.zeros(real.sum())]).astype(np.float32)
+    vectors, values, _ = np.linalg.svd(product @ turn[:, real] / np.sqrt(squares[real]), full_matrices=False)
+    return np.vstack([vectors / values * weight[:, None], np.zeros(real.sum())]).astype(np.float32)
 
 
 def learn_corpus(docs: DataFrame, passages: DataFrame) -> Corpus:
-    """Count the words of all ``passages`` over the documents, and fit the latent space."""
+    """Count the words of all documents, and fit the latent space on all their passages."""
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = flat.distinct(words_of(batch.column("text"))[0])
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64))], names=["word"])
 
-    asked = passages.select("text").mapInArrow(distinct, "word long").distinct().toPandas()["word"]
-    sample = _sampled_passages(docs)
-    vocabulary = _usual_words(sample)
-    known = flat.distinct(np.concatenate([asked.to_numpy(np.int64).view(np.uint64), vocabulary]))
-    if not len(known):
-        return Corpus(known, np.zeros(0, int), 0, vocabulary, np.zeros((1, 1), np.float32))
-    texts, held = _document_counts(docs, known)
-    counted = Corpus(known, held, texts, vocabulary, np.zeros((1, 1), np.float32))
+    asked = passages.select("text").mapInArrow(distinct, "word long").distinct()
+    texts = _hashed_texts(docs)
+    counts = _document_counts(texts)
+    usual = counts.where("texts > 1").orderBy(F.desc("texts"), "word").limit(VOCABULARY).toPandas()
+    rows = pd.concat([usual, asked.join(counts, "word", "left").fillna(0).toPandas()]).drop_duplicates("word")
+    known = rows["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(known)
+    known, held = known[order], rows["texts"].to_numpy(np.int64)[order]
+    vocabulary = np.sort(usual["word"].to_numpy(np.int64).view(np.uint64))
+    counted = Corpus(known, held, texts.count(), vocabulary, np.zeros((len(vocabulary) + 1, 1), np.float32))
     weight = counted.weights(vocabulary)[:-1]
-    weight[held[_places(known, vocabulary)] > COMMONEST * texts] = 0
-    return replace(counted, latent=_latent_space(sample, vocabulary, weight))
+    weight[held[_places(known, vocabulary)] > COMMONEST * counted.texts] = 0
+    if not weight.any():
+        return counted
+    # few parts, but enough for all cores
+    parts = max(docs.sparkSession.sparkContext.defaultParallelism, -(-_words_in(texts) // WORDS_IN_PART))
+    return replace(counted, latent=_latent_space(_weighted_passages(texts.coalesce(parts), vocabulary, weight), weight))
+
+
+def _words_in(texts: DataFrame) -> int:
+    return (texts.agg(F.sum(F.octet_length("words"))).first()[0] or 0) // 8
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:

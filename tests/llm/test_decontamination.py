@@ -1,8 +1,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from plantline.llm.decontamination import STEPS_AT_ONCE, STRIDE, common_in_order, with_leaks
+from plantline.llm.decontamination import PASSAGE, STEPS_AT_ONCE, STRIDE, common_in_order, learn_corpus, with_leaks, words_of
 
 
 def words(pick, count):
@@ -77,6 +78,26 @@ def test_passages_told_in_other_words_are_found(spark):
     assert found <= truth and len(found) >= 0.9 * len(truth)
 
 
+def test_latent_space_is_fitted_on_every_passage_of_every_document(spark):
+    pick = random.Random(9)
+    vocabulary = sorted(set(words(pick, 60)))[:40]
+    docs = [(" ".join(pick.choices(pick.sample(vocabulary, 4), k=pick.choice([5, 150, 500]))),) for _ in range(200)]
+    table = spark.createDataFrame([*docs, (None,), ("",)], "text string")
+    corpus = learn_corpus(table, spark.createDataFrame([("an item",)], "text string"))
+    weight = corpus.weights(corpus.vocabulary)[:-1]
+    passages = []
+    for (text,) in docs:
+        held = words_of(pa.array([text]))[0]
+        for start in range(0, len(held), PASSAGE):
+            row = (held[start : start + PASSAGE, None] == corpus.vocabulary).sum(axis=0) * weight
+            passages.append(row / np.linalg.norm(row))
+    # with as many directions as words, the places tell the whole matrix
+    _, values, vectors = np.linalg.svd(np.array(passages), full_matrices=False)
+    places = vectors.T / values * weight[:, None]
+    assert corpus.texts == 202 and len(corpus.vocabulary) == 40
+    assert np.allclose(corpus.latent[:-1] @ corpus.latent[:-1].T, places @ places.T, rtol=1e-3, atol=1e-4)
+
+
 def test_passages_anywhere_in_a_very_long_text(spark):
     # a made-up text that is searched in several pieces, with passages around their ends
     pick = random.Random(6)
