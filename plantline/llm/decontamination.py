@@ -107,7 +107,7 @@ class Corpus:
 
 @dataclass(frozen=True)
 class Items:
-    """A block of benchmark items, ready to search for."""
+    """A block of benchmark items in order of length, ready to search for."""
 
     ids: list[int]
     words: list[np.ndarray]
@@ -115,7 +115,7 @@ class Items:
     known: np.ndarray  # distinct words of all items, in order
     weight: np.ndarray  # their idf, then that of any other word
     products: np.ndarray  # what each known word adds to a window's product with each item, then zeros
-    times: np.ndarray  # how often each item has each known word, then zeros
+    times: np.ndarray  # a row per item: how often it has each known word, then 0
     vocabulary: np.ndarray
     latent: np.ndarray
     vectors: np.ndarray  # each item in the latent space, of length 1 or 0
@@ -278,8 +278,10 @@ def learn_corpus(docs: DataFrame, passages: DataFrame) -> Corpus:
     asked = passages.select("text").mapInArrow(distinct, "word long").distinct()
     texts = _hashed_texts(docs)
     counts = _document_counts(texts)
-    usual = counts.where("texts > 1").orderBy(F.desc("texts"), "word").limit(VOCABULARY).toPandas()
-    rows = pd.concat([usual, asked.join(counts, "word", "left").fillna(0).toPandas()]).drop_duplicates("word")
+    # written first, as otherwise every partition sends its own most usual words to the driver
+    usual = materialize(counts.where("texts > 1").orderBy(F.desc("texts"), "word").limit(VOCABULARY)).toPandas()
+    held_too = counts.join(F.broadcast(asked), "word").toPandas()
+    rows = pd.concat([usual, held_too, asked.withColumn("texts", F.lit(0).cast("long")).toPandas()]).drop_duplicates("word")
     known = rows["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(known)
     known, held = known[order], rows["texts"].to_numpy(np.int64)[order]
@@ -305,6 +307,8 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 def prepare_items(corpus: Corpus, passages: DataFrame) -> Items | None:
     """Weights and vectors of a block of items; None if it has no words."""
     rows = passages.toPandas()  # ITEMS_AT_ONCE or little more
+    sizes = np.diff(words_of(pa.array(rows["text"], pa.string()))[1])
+    rows = rows.iloc[np.argsort(sizes, kind="stable")]
     words, first = words_of(pa.array(rows["text"], pa.string()))
     known = flat.distinct(words)
     if not len(known):
@@ -326,7 +330,7 @@ def prepare_items(corpus: Corpus, passages: DataFrame) -> Items | None:
     closing, ends = words_of(pa.array(rows["answer"], pa.string()))
     return Items(
         rows["item_id"].tolist(), own, [closing[a:b] for a, b in zip(ends, ends[1:])],
-        known, weight, products, times, corpus.vocabulary, corpus.latent, _unit(vectors),
+        known, weight, products, np.ascontiguousarray(times.T), corpus.vocabulary, corpus.latent, _unit(vectors),
     )
 
 
@@ -355,15 +359,14 @@ def _is_leak(items: Items, item: int, window: np.ndarray, latent: float) -> floa
     return share if common_in_order(answer, window) >= needed * len(answer) else None
 
 
-def _step_sums(rows: np.ndarray, at: np.ndarray, counted: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Sum of the table rows of each step's words, leaving out those not ``counted``."""
-    telling = np.flatnonzero(counted)
-    opens = np.searchsorted(telling, np.append(starts, len(at)))
-    counts = np.diff(opens)
-    sums = np.zeros((len(starts), rows.shape[1]), np.float32)
-    for i in range(STRIDE):  # the next telling word of each step
-        more = np.flatnonzero(counts > i)
-        sums[more] += rows[at[telling[opens[more] + i]]]
+def _step_sums(rows: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Sum of the table rows of each step's words."""
+    sums = np.empty((len(at), rows.shape[1]), np.float32)
+    for i in range(0, len(at), 256):  # few enough for the processor's cache
+        part = rows.take(at[i : i + 256, 0], axis=0)
+        for word in range(1, STRIDE):
+            part += rows.take(at[i : i + 256, word], axis=0)
+        sums[i : i + 256] = part
     return sums
 
 
@@ -406,7 +409,7 @@ def find_in_words(items: Items, words: np.ndarray, first: np.ndarray) -> list[li
             size += steps
     if parts:
         search()
-    return [[found[i] for i in sorted(found)] for found in leaks]
+    return [sorted(found.values(), key=lambda leak: leak["item_id"]) for found in leaks]
 
 
 def _find_at_once(items: Items, words: np.ndarray, first: np.ndarray) -> list[dict[int, dict]]:
@@ -420,41 +423,53 @@ def _find_at_once(items: Items, words: np.ndarray, first: np.ndarray) -> list[di
     starts = first[text] + STRIDE * (np.arange(len(text)) - np.repeat(np.cumsum(steps) - steps, steps))
     # empty steps between texts keep a window inside its own
     row = np.arange(len(text)) + text * int(spans.max())
+    # a text's last step may be short; the word that stands for none adds zeros
+    own = starts[:, None] + np.arange(STRIDE)
+    own[own >= first[text + 1][:, None]] = len(words)
     scores = np.zeros((row[-1] + 1, len(items.ids)), np.float32)
-    scores[row] = _step_sums(items.products, at, (at < len(items.known)) & (items.weight[at] > 0), starts)
-    place = _places(items.vocabulary, words)
+    scores[row] = _step_sums(items.products, np.append(at, len(items.known))[own])
     latent = np.zeros((len(scores), items.latent.shape[1]), np.float32)
-    latent[row] = _step_sums(items.latent, place, place < len(items.vocabulary), starts)
+    latent[row] = _step_sums(items.latent, np.append(_places(items.vocabulary, words), len(items.vocabulary))[own])
     weight = np.zeros(len(scores))
     weight[row] = np.add.reduceat(items.weight[at] ** 2, starts)
     step_of = np.zeros(len(scores), np.int64)
     step_of[row] = np.arange(len(row))
-    around, summed = latent.copy(), 1
+    is_step = np.zeros(len(scores), bool)
+    is_step[row] = True
+    around, total, summed = latent.copy(), scores.copy(), 1
     for span in np.unique(spans[lengths > 0]).tolist():
+        # items are in order of length, so these and all longer ones stand together
+        begin, end = np.searchsorted(spans, [span, span + 1])
+        begin = max(begin, np.searchsorted(lengths, 1))
         for i in range(summed, min(span, len(latent))):  # from the shorter windows' sums
             around[:-i] += latent[i:]
+            total[:-i, begin:] += scores[i:, begin:]
         summed = span
-        searched = np.flatnonzero((spans == span) & (lengths > 0))
         norms = np.sqrt(np.maximum(_window_sums(weight, span), 1e-12)).astype(np.float32)
-        sums = _window_sums(scores[:, searched], span)
-        alike = _unit(around) @ items.vectors[searched].T
-        window, item = np.nonzero((sums >= np.float32(LEAST_COSINE) * norms[:, None]) | (alike >= LEAST_LATENT))
-        real = np.isin(window, row)
+        sums = total[:, begin:end]
+        alike = around @ items.vectors[begin:end].T
+        sizes = np.maximum(np.sqrt(np.einsum("ij,ij->i", around, around)), np.float32(1e-12))
+        near = (sums >= np.float32(LEAST_COSINE) * norms[:, None]) | (alike >= np.float32(LEAST_LATENT) * sizes[:, None])
+        window, item = np.divmod(np.flatnonzero(near), end - begin)
+        real = is_step[window]
         window, item = window[real], item[real]
-        cosine, step, number = sums[window, item] / norms[window], step_of[window], searched[item]
-        alike = alike[window, item]
+        cosine, step, number = sums[window, item] / norms[window], step_of[window], begin + item
+        alike = alike[window, item] / sizes[window]
         # the words around the window count too, and must hold enough of the item's
         low = np.maximum(first[text[step]], starts[step] - STRIDE)
         high = np.minimum(first[text[step] + 1], starts[step] + (span + 1) * STRIDE)
         sizes = high - low
         pair = np.repeat(np.arange(len(low)), sizes)
         place = np.arange(sizes.sum()) + np.repeat(low - (np.cumsum(sizes) - sizes), sizes)
-        held, times = count_keys(pair * len(items.times) + at[place])
-        pair = held // len(items.times)
-        both = np.minimum(times, items.times[held % len(items.times), number[pair]])
+        within = items.times[number[pair], at[place]]
+        least = np.where(alike >= LEAST_LATENT, PARAPHRASED, REWORDED) * lengths[number]
+        # repeats are counted only where there are enough words with them
+        kept = (within > 0) & (np.bincount(pair, weights=within > 0, minlength=len(low)) >= least)[pair]
+        held, times = count_keys(pair[kept] * len(items.weight) + at[place[kept]])
+        pair = held // len(items.weight)
+        both = np.minimum(times, items.times[number[pair], held % len(items.weight)])
         shared = np.bincount(pair, weights=both, minlength=len(low))
-        least = np.where(alike >= LEAST_LATENT, PARAPHRASED, REWORDED)
-        for i in np.flatnonzero(shared >= least * lengths[number]):
+        for i in np.flatnonzero(shared >= least):
             owner, item_number = text[step[i]], number[i]
             share = _is_leak(items, item_number, words[low[i] : high[i]], alike[i])
             if share is not None and share > leaks[owner].get(item_number, {"common": 0})["common"]:
