@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 
 from plantline.llm import flat
 from plantline.llm.hash_tables import count_keys
-from plantline.session import materialize
+from plantline.session import materialize, use_small_batches
 
 ITEMS_AT_ONCE = 500
 
@@ -48,7 +48,7 @@ WORDS_IN_PART = 20_000_000
 # Matrices are summed in so many blocks of rows.
 BLOCKS = 16
 # Words counted together before their counts are passed on.
-COUNTED_AT_ONCE = 2_000_000
+COUNTED_AT_ONCE = 500_000
 
 # Windows start at every so many words and are a multiple of that long.
 STRIDE = 8
@@ -490,6 +490,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     no leaks, and items without words are in none. Rows and other columns stay;
     a column named ``leaks`` is replaced.
     """
+    use_small_batches(docs.sparkSession)
     docs = docs.drop("leaks")
     text = F.col("text").cast("string")
     closing = F.expr("substring(text, 1 + int(length(text) * 3 / 4))")

@@ -115,6 +115,20 @@ def test_passages_anywhere_in_a_very_long_text(spark):
     assert all(leak["common"] == 1 and 0 <= places[leak["item_id"]] - leak["word"] <= 3 * STRIDE for leak in long)
 
 
+def test_long_texts_reach_workers_a_few_mb_at_a_time(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(0, 300, 1, 1).selectExpr("id AS doc_id", "repeat('some words ', 10000) AS text")  # 33 MB
+    benchmark = spark.createDataFrame([(1, "other words of an item")], "item_id long, text string")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    assert with_leaks(docs, benchmark).where("size(leaks) > 0").count() == 0
+    held = [r["size"] for r in docs.mapInArrow(sizes, "size long").collect()]
+    assert sum(held) > 30_000_000 and max(held) < 6_000_000
+
+
 def test_no_benchmark_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
