@@ -6,7 +6,8 @@
 3. Every document is read in windows as long as the benchmark's items. A window
    is a candidate for an item if their TF-IDF cosine reaches ``LEAST_COSINE``, as
    for copies, or their cosine in the latent space reaches ``LEAST_LATENT``, as for
-   passages told in other words. Vectors are summed once per step of ``STRIDE``
+   passages told in other words. Only windows with enough of the item's words to
+   be a leak are compared; these words are counted once per step of ``STRIDE``
    words, and windows are sums of steps.
 4. A candidate is a leak if its longest common subsequence with the item covers
    enough of the item's words; a looser match must also hold the item's answer.
@@ -54,6 +55,8 @@ COUNTED_AT_ONCE = 500_000
 STRIDE = 8
 # Steps whose scores are held at once.
 STEPS_AT_ONCE = 8_000
+# Words of candidates that are compared at once.
+WORDS_AT_ONCE = 200_000
 
 # Low enough for short items of common words, of which a reworded copy shares few telling ones.
 LEAST_COSINE = 0.2
@@ -116,6 +119,7 @@ class Items:
     weight: np.ndarray  # their idf, then that of any other word
     products: np.ndarray  # what each known word adds to a window's product with each item, then zeros
     times: np.ndarray  # a row per item: how often it has each known word, then 0
+    holds: np.ndarray  # a row per known word: 1 for each item that has it, then zeros
     vocabulary: np.ndarray
     latent: np.ndarray
     vectors: np.ndarray  # each item in the latent space, of length 1 or 0
@@ -330,7 +334,7 @@ def prepare_items(corpus: Corpus, passages: DataFrame) -> Items | None:
     closing, ends = words_of(pa.array(rows["answer"], pa.string()))
     return Items(
         rows["item_id"].tolist(), own, [closing[a:b] for a, b in zip(ends, ends[1:])],
-        known, weight, products, np.ascontiguousarray(times.T), corpus.vocabulary, corpus.latent, _unit(vectors),
+        known, weight, products, np.ascontiguousarray(times.T), (times > 0).astype(np.uint8), corpus.vocabulary, corpus.latent, _unit(vectors),
     )
 
 
@@ -361,7 +365,7 @@ def _is_leak(items: Items, item: int, window: np.ndarray, latent: float) -> floa
 
 def _step_sums(rows: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Sum of the table rows of each step's words."""
-    sums = np.empty((len(at), rows.shape[1]), np.float32)
+    sums = np.empty((len(at), rows.shape[1]), rows.dtype)
     for i in range(0, len(at), 256):  # few enough for the processor's cache
         part = rows.take(at[i : i + 256, 0], axis=0)
         for word in range(1, STRIDE):
@@ -370,14 +374,6 @@ def _step_sums(rows: np.ndarray, at: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _window_sums(values: np.ndarray, steps: int) -> np.ndarray:
-    """Sum of each row and the ``steps - 1`` that follow."""
-    total = values.copy()
-    for i in range(1, min(steps, len(values))):
-        total[:-i] += values[i:]
-    return total
-
-
 def find_in_words(items: Items, words: np.ndarray, first: np.ndarray) -> list[list[dict]]:
     """Leaks in each text: item, cosine, common share and the window's first word.
 
@@ -412,70 +408,111 @@ def find_in_words(items: Items, words: np.ndarray, first: np.ndarray) -> list[li
     return [sorted(found.values(), key=lambda leak: leak["item_id"]) for found in leaks]
 
 
+def _candidates(items: Items, at: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Steps and items where the window, with a step on each side, may hold enough of the item's words; and how many.
+
+    ``at`` has a row per step, and ``steps`` is the number of steps in each text. A word that
+    the window repeats counts each time here, so no window with enough words is missed.
+    """
+    lengths = np.array([len(w) for w in items.words])
+    spans = _spans(lengths)
+    text = np.repeat(np.arange(len(steps)), steps)
+    # empty steps before and between texts keep a window inside its own
+    row = 1 + np.arange(len(text)) + text * int(spans.max())
+    held = np.zeros((row[-1] + 1, len(lengths)), np.min_scalar_type(STRIDE * (int(spans.max()) + 2)))
+    held[row] = _step_sums(items.holds, at)
+    step_of = np.full(len(held), -1)
+    step_of[row - 1] = np.arange(len(row))
+    total, summed = held.copy(), 1
+    found = []
+    for span in np.unique(spans[lengths > 0]).tolist():
+        # items are in order of length, so these and all longer ones stand together
+        begin, end = np.searchsorted(spans, [span, span + 1])
+        begin = max(begin, np.searchsorted(lengths, 1))
+        for i in range(summed, min(span + 2, len(held))):  # from the shorter windows' sums
+            total[:-i, begin:] += held[i:, begin:]
+        summed = span + 2
+        least = np.ceil(min(PARAPHRASED, REWORDED) * lengths[begin:end]).astype(held.dtype)
+        window, item = np.divmod(np.flatnonzero(total[:, begin:end] >= least), end - begin)
+        found.append((step_of[window], begin + item, total[window, begin + item]))
+    step, item, words = (np.concatenate(part) for part in zip(*found))
+    real = step >= 0
+    return step[real], item[real], words[real]
+
+
+def _spans(lengths: np.ndarray) -> np.ndarray:
+    """Steps in the window for items of some lengths."""
+    return -(-(lengths + STRIDE // 2) // STRIDE)
+
+
+def _each_word(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every place from ``low`` to ``high``, with the number of its range."""
+    sizes = high - low
+    owner = np.repeat(np.arange(len(low)), sizes)
+    return owner, np.arange(len(owner)) + np.repeat(low - (np.cumsum(sizes) - sizes), sizes)
+
+
+def _cosines(items: Items, at: np.ndarray, low: np.ndarray, high: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """TF-IDF cosine of each window and its item."""
+    pair, place = _each_word(low, high)
+    sums = np.bincount(pair, items.products[at[place], item[pair]], minlength=len(low))
+    squares = np.concatenate(([0], np.cumsum(items.weight[at] ** 2)))
+    return sums / np.sqrt(np.maximum(squares[high] - squares[low], 1e-12))
+
+
+def _shared_words(items: Items, at: np.ndarray, low: np.ndarray, high: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """How many words each window has in common with its item, repeats included."""
+    pair, place = _each_word(low, high)
+    own = items.times[item[pair], at[place]] > 0
+    held, times = count_keys(pair[own] * len(items.weight) + at[place[own]])
+    pair, word = np.divmod(held, len(items.weight))
+    return np.bincount(pair, np.minimum(times, items.times[item[pair], word]), minlength=len(low))
+
+
 def _find_at_once(items: Items, words: np.ndarray, first: np.ndarray) -> list[dict[int, dict]]:
     """Leaks by item in each of some texts, none of them empty."""
     leaks: list[dict[int, dict]] = [{} for _ in range(len(first) - 1)]
     at = _places(items.known, words)
-    lengths = np.array([len(w) for w in items.words])
-    spans = -(-(lengths + STRIDE // 2) // STRIDE)
     steps = -(-np.diff(first) // STRIDE)
     text = np.repeat(np.arange(len(steps)), steps)
     starts = first[text] + STRIDE * (np.arange(len(text)) - np.repeat(np.cumsum(steps) - steps, steps))
-    # empty steps between texts keep a window inside its own
-    row = np.arange(len(text)) + text * int(spans.max())
     # a text's last step may be short; the word that stands for none adds zeros
     own = starts[:, None] + np.arange(STRIDE)
     own[own >= first[text + 1][:, None]] = len(words)
-    scores = np.zeros((row[-1] + 1, len(items.ids)), np.float32)
-    scores[row] = _step_sums(items.products, np.append(at, len(items.known))[own])
-    latent = np.zeros((len(scores), items.latent.shape[1]), np.float32)
-    latent[row] = _step_sums(items.latent, np.append(_places(items.vocabulary, words), len(items.vocabulary))[own])
-    weight = np.zeros(len(scores))
-    weight[row] = np.add.reduceat(items.weight[at] ** 2, starts)
-    step_of = np.zeros(len(scores), np.int64)
-    step_of[row] = np.arange(len(row))
-    is_step = np.zeros(len(scores), bool)
-    is_step[row] = True
-    around, total, summed = latent.copy(), scores.copy(), 1
-    for span in np.unique(spans[lengths > 0]).tolist():
-        # items are in order of length, so these and all longer ones stand together
-        begin, end = np.searchsorted(spans, [span, span + 1])
-        begin = max(begin, np.searchsorted(lengths, 1))
-        for i in range(summed, min(span, len(latent))):  # from the shorter windows' sums
-            around[:-i] += latent[i:]
-            total[:-i, begin:] += scores[i:, begin:]
-        summed = span
-        norms = np.sqrt(np.maximum(_window_sums(weight, span), 1e-12)).astype(np.float32)
-        sums = total[:, begin:end]
-        alike = around @ items.vectors[begin:end].T
-        sizes = np.maximum(np.sqrt(np.einsum("ij,ij->i", around, around)), np.float32(1e-12))
-        near = (sums >= np.float32(LEAST_COSINE) * norms[:, None]) | (alike >= np.float32(LEAST_LATENT) * sizes[:, None])
-        window, item = np.divmod(np.flatnonzero(near), end - begin)
-        real = is_step[window]
-        window, item = window[real], item[real]
-        cosine, step, number = sums[window, item] / norms[window], step_of[window], begin + item
-        alike = alike[window, item] / sizes[window]
+    step, number, held = _candidates(items, np.append(at, len(items.known))[own], steps)
+    if not len(step):
+        return leaks
+    latent = _step_sums(items.latent, np.append(_places(items.vocabulary, words), len(items.vocabulary))[own])
+    latent = np.vstack([np.zeros(latent.shape[1]), np.cumsum(latent, axis=0, dtype=float)])
+    lengths = np.array([len(w) for w in items.words])
+    spans = _spans(lengths)
+    last = np.cumsum(steps)[text]
+    # few enough at once that their words fit in the processor's cache
+    part = np.cumsum(spans[number] * STRIDE) // WORDS_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+    for begin, end in zip(cuts, cuts[1:]):
+        at_step, item = step[begin:end], number[begin:end]
+        span = spans[item]
+        around = latent[np.minimum(at_step + span, last[at_step])] - latent[at_step]
+        alike = np.einsum("ij,ij->i", around, items.vectors[item])
+        alike /= np.maximum(np.sqrt(np.einsum("ij,ij->i", around, around)), 1e-12)
+        likely = np.flatnonzero((alike >= LEAST_LATENT) | (held[begin:end] >= REWORDED * lengths[item]))
+        at_step, item, span, alike = at_step[likely], item[likely], span[likely], alike[likely]
+        low, high = starts[at_step], np.minimum(starts[at_step] + span * STRIDE, first[text[at_step] + 1])
+        cosine = _cosines(items, at, low, high, item)
+        near = np.flatnonzero((cosine >= LEAST_COSINE) | (alike >= LEAST_LATENT))
+        at_step, item, cosine, alike = at_step[near], item[near], cosine[near], alike[near]
         # the words around the window count too, and must hold enough of the item's
-        low = np.maximum(first[text[step]], starts[step] - STRIDE)
-        high = np.minimum(first[text[step] + 1], starts[step] + (span + 1) * STRIDE)
-        sizes = high - low
-        pair = np.repeat(np.arange(len(low)), sizes)
-        place = np.arange(sizes.sum()) + np.repeat(low - (np.cumsum(sizes) - sizes), sizes)
-        within = items.times[number[pair], at[place]]
-        least = np.where(alike >= LEAST_LATENT, PARAPHRASED, REWORDED) * lengths[number]
-        # repeats are counted only where there are enough words with them
-        kept = (within > 0) & (np.bincount(pair, weights=within > 0, minlength=len(low)) >= least)[pair]
-        held, times = count_keys(pair[kept] * len(items.weight) + at[place[kept]])
-        pair = held // len(items.weight)
-        both = np.minimum(times, items.times[number[pair], held % len(items.weight)])
-        shared = np.bincount(pair, weights=both, minlength=len(low))
-        for i in np.flatnonzero(shared >= least):
-            owner, item_number = text[step[i]], number[i]
-            share = _is_leak(items, item_number, words[low[i] : high[i]], alike[i])
-            if share is not None and share > leaks[owner].get(item_number, {"common": 0})["common"]:
-                leaks[owner][item_number] = {
-                    "item_id": items.ids[item_number], "cosine": float(min(cosine[i], 1)),
-                    "common": share, "word": int(low[i] - first[owner]),
+        owner = text[at_step]
+        low = np.maximum(first[owner], starts[at_step] - STRIDE)
+        high = np.minimum(first[owner + 1], starts[at_step] + (span[near] + 1) * STRIDE)
+        least = np.where(alike >= LEAST_LATENT, PARAPHRASED, REWORDED) * lengths[item]
+        for i in np.flatnonzero(_shared_words(items, at, low, high, item) >= least):
+            share = _is_leak(items, item[i], words[low[i] : high[i]], alike[i])
+            if share is not None and share > leaks[owner[i]].get(item[i], {"common": 0})["common"]:
+                leaks[owner[i]][item[i]] = {
+                    "item_id": items.ids[item[i]], "cosine": float(min(cosine[i], 1)),
+                    "common": share, "word": int(low[i] - first[owner[i]]),
                 }
     return leaks
 

@@ -81,16 +81,33 @@ def word_spans(
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of words, A-Z taken as a-z."""
+    lengths = ends - starts
+    # longest first, so that the words that have a letter at some place stand together
+    order = np.argsort(-np.minimum(lengths, _PLACES + 1).astype(np.int8), kind="stable")
+    starts, lengths = starts[order], lengths[order]
+    long = int(np.count_nonzero(lengths > _PLACES))
+    sums = np.zeros(len(starts), np.uint64)
+    sums[:long] = _long_sums(data, starts[:long], lengths[:long])
+    letters = _LOWER[data]
+    reach = len(lengths) - np.cumsum(np.bincount(lengths[long:], minlength=_PLACES + 1))
+    for place, end in enumerate(reach[:_PLACES].tolist()):
+        if end == long:
+            break
+        sums[long:end] += _TABLE[place * 256 : (place + 1) * 256].take(letters.take(starts[long:end] + place))
+    hashes = np.empty(len(starts), np.uint64)
+    hashes[order] = mix(sums)
+    return hashes
+
+
+def _long_sums(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """What ``word_hashes`` mixes, for words of more than ``_PLACES`` bytes."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    lengths = ends - starts
     first = np.cumsum(lengths) - lengths
     place = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
     letters = _LOWER[data[place + np.repeat(starts, lengths)]]
-    values = _TABLE[(place % _PLACES) * 256 + letters]
-    if lengths.max() > _PLACES:
-        values = values * (2 * (place // _PLACES) + 1).astype(np.uint64)
-    return mix(np.add.reduceat(values, first))
+    values = _TABLE[(place % _PLACES) * 256 + letters] * (2 * (place // _PLACES) + 1).astype(np.uint64)
+    return np.add.reduceat(values, first)
 
 
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from plantline.llm import decontamination
 from plantline.llm.decontamination import PASSAGE, STEPS_AT_ONCE, STRIDE, common_in_order, learn_corpus, with_leaks, words_of
 
 
@@ -129,6 +130,33 @@ def test_long_texts_reach_workers_a_few_mb_at_a_time(spark):
     assert sum(held) > 30_000_000 and max(held) < 6_000_000
 
 
+def test_only_windows_with_enough_of_an_items_words_are_compared(spark, monkeypatch):
+    pick = random.Random(5)
+    vocabulary = words(pick, 3_000)
+    benchmark = [(i, " ".join(pick.choices(vocabulary, k=40))) for i in range(20)]
+    texts = [pick.choices(vocabulary, k=400) for _ in range(30)]
+    texts[7][100:140] = benchmark[3][1].split()
+    passages = spark.createDataFrame(benchmark, "item_id long, text string").selectExpr("*", "text AS answer")
+    docs = spark.createDataFrame([(" ".join(text),) for text in texts], "text string")
+    items = decontamination.prepare_items(learn_corpus(docs, passages), passages)
+    compared = []
+    cosines = decontamination._cosines
+    monkeypatch.setattr(decontamination, "_cosines", lambda *a: compared.extend(a[-1].tolist()) or cosines(*a))
+    found = decontamination.find_in_words(items, *words_of(pa.array([" ".join(text) for text in texts])))
+    assert [[leak["item_id"] for leak in leaks] for leaks in found] == [[3] if i == 7 else [] for i in range(30)]
+    # of 30,000 pairs of a window and an item
+    assert 0 < len(compared) < 10 and {items.ids[i] for i in compared} == {3}
+
+
+def test_hashes_tell_words_apart_however_long_they_are():
+    long = "ab" * 50
+    texts = ["One two", f"two {long} ONE", f"{long}a {long}", long[:64], long[:65], ""]
+    hashes, first = words_of(pa.array(texts))
+    plain = " ".join(texts).lower().split()
+    assert first.tolist() == [0, 2, 5, 7, 8, 9, 9]
+    assert all((hashes[i] == hashes[j]) == (a == b) for i, a in enumerate(plain) for j, b in enumerate(plain))
+
+
 def test_no_benchmark_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
