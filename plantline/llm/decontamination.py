@@ -7,8 +7,8 @@
    is a candidate for an item if their TF-IDF cosine reaches ``LEAST_COSINE``, as
    for copies, or their cosine in the latent space reaches ``LEAST_LATENT``, as for
    passages told in other words. Only windows with enough of the item's words to
-   be a leak are compared; these words are counted once per step of ``STRIDE``
-   words, and windows are sums of steps.
+   be a leak are compared; its rarer words are counted first, once per step of
+   ``STRIDE`` words, and windows are sums of steps.
 4. A candidate is a leak if its longest common subsequence with the item covers
    enough of the item's words; a looser match must also hold the item's answer.
 
@@ -73,6 +73,10 @@ RAREST = 1e-3
 COMMONEST = 0.2
 LEAST_WORDS = 5
 
+# Most windows have an item's common words, so these are taken as held until a window has
+# enough of the others; they stand for no more than this share of the words a leak needs.
+TAKEN_AS_HELD = 0.75
+
 # Share of an item's words in common order: enough alone, or with the answer.
 COPIED = 0.8
 REWORDED = 0.6
@@ -119,7 +123,8 @@ class Items:
     weight: np.ndarray  # their idf, then that of any other word
     products: np.ndarray  # what each known word adds to a window's product with each item, then zeros
     times: np.ndarray  # a row per item: how often it has each known word, then 0
-    holds: np.ndarray  # a row per known word: 1 for each item that has it, then zeros
+    holds: np.ndarray  # a row per known word: 1 for each item that has it and counts it first, then zeros
+    needed: np.ndarray  # how many of these words a leak of each item has at least
     vocabulary: np.ndarray
     latent: np.ndarray
     vectors: np.ndarray  # each item in the latent space, of length 1 or 0
@@ -332,12 +337,24 @@ def prepare_items(corpus: Corpus, passages: DataFrame) -> Items | None:
     norms = np.sqrt(weight**2 @ times)
     products = (times * weight[:, None] ** 2 / np.maximum(norms, 1e-12)).astype(np.float32)
     closing, ends = words_of(pa.array(rows["answer"], pa.string()))
+    holds, least = _counted_first(times, corpus.held[_places(corpus.known, known)], telling)
     return Items(
         rows["item_id"].tolist(), own, [closing[a:b] for a, b in zip(ends, ends[1:])],
-        known, weight, products, np.ascontiguousarray(times.T), (times > 0).astype(np.uint8), corpus.vocabulary, corpus.latent, _unit(vectors),
+        known, weight, products, np.ascontiguousarray(times.T), holds, least, corpus.vocabulary, corpus.latent, _unit(vectors),
     )
 
 
+def _counted_first(times: np.ndarray, held: np.ndarray, telling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of each item that are not taken as held, and how many of them a leak has at least."""
+    least = np.ceil(min(PARAPHRASED, REWORDED) * times.sum(axis=0)).astype(np.int64)
+    usual = np.flatnonzero(~telling)
+    usual = usual[np.argsort(-held[usual], kind="stable")]
+    taken = np.cumsum(times[usual], axis=0) <= TAKEN_AS_HELD * least
+    holds = (times > 0).astype(np.uint8)
+    holds[usual] *= ~taken
+    return holds, least - (times[usual] * taken).sum(axis=0)
+
+
 def common_in_order(a: np.ndarray, b: np.ndarray) -> int:
     """Length of the longest common subsequence, one bit for each word of ``a``."""
     places: dict[int, int] = {}
@@ -408,8 +425,8 @@ def find_in_words(items: Items, words: np.ndarray, first: np.ndarray) -> list[li
     return [sorted(found.values(), key=lambda leak: leak["item_id"]) for found in leaks]
 
 
-def _candidates(items: Items, at: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Steps and items where the window, with a step on each side, may hold enough of the item's words; and how many.
+def _candidates(items: Items, at: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Steps and items where the window, with a step on each side, may hold enough of the item's words.
 
     ``at`` has a row per step, and ``steps`` is the number of steps in each text. A word that
     the window repeats counts each time here, so no window with enough words is missed.
@@ -432,12 +449,11 @@ def _candidates(items: Items, at: np.ndarray, steps: np.ndarray) -> tuple[np.nda
         for i in range(summed, min(span + 2, len(held))):  # from the shorter windows' sums
             total[:-i, begin:] += held[i:, begin:]
         summed = span + 2
-        least = np.ceil(min(PARAPHRASED, REWORDED) * lengths[begin:end]).astype(held.dtype)
-        window, item = np.divmod(np.flatnonzero(total[:, begin:end] >= least), end - begin)
-        found.append((step_of[window], begin + item, total[window, begin + item]))
-    step, item, words = (np.concatenate(part) for part in zip(*found))
+        window, item = np.divmod(np.flatnonzero(total[:, begin:end] >= items.needed[begin:end].astype(held.dtype)), end - begin)
+        found.append((step_of[window], begin + item))
+    step, item = (np.concatenate(part) for part in zip(*found))
     real = step >= 0
-    return step[real], item[real], words[real]
+    return step[real], item[real]
 
 
 def _spans(lengths: np.ndarray) -> np.ndarray:
@@ -469,6 +485,21 @@ def _shared_words(items: Items, at: np.ndarray, low: np.ndarray, high: np.ndarra
     return np.bincount(pair, np.minimum(times, items.times[item[pair], word]), minlength=len(low))
 
 
+def _likeness(items: Items, words: np.ndarray, own: np.ndarray, begin: np.ndarray, end: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """Cosine in the latent space of each item and its window, from step ``begin`` to before ``end``.
+
+    ``own`` has the places of each step's words, or the number of all words for none.
+    """
+    size = len(own) + 1
+    read = np.flatnonzero(np.cumsum(np.bincount(begin, minlength=size) - np.bincount(end, minlength=size)))
+    at = _places(items.vocabulary, words.take(own[read], mode="clip"))
+    at[own[read] == len(words)] = len(items.vocabulary)
+    sums = np.cumsum(_step_sums(items.latent, at), axis=0, dtype=float)
+    sums = np.vstack([np.zeros(sums.shape[1]), sums])
+    around = sums[np.searchsorted(read, end)] - sums[np.searchsorted(read, begin)]
+    return np.einsum("ij,ij->i", around, items.vectors[item]) / np.maximum(np.linalg.norm(around, axis=1), 1e-12)
+
+
 def _find_at_once(items: Items, words: np.ndarray, first: np.ndarray) -> list[dict[int, dict]]:
     """Leaks by item in each of some texts, none of them empty."""
     leaks: list[dict[int, dict]] = [{} for _ in range(len(first) - 1)]
@@ -479,11 +510,7 @@ def _find_at_once(items: Items, words: np.ndarray, first: np.ndarray) -> list[di
     # a text's last step may be short; the word that stands for none adds zeros
     own = starts[:, None] + np.arange(STRIDE)
     own[own >= first[text + 1][:, None]] = len(words)
-    step, number, held = _candidates(items, np.append(at, len(items.known))[own], steps)
-    if not len(step):
-        return leaks
-    latent = _step_sums(items.latent, np.append(_places(items.vocabulary, words), len(items.vocabulary))[own])
-    latent = np.vstack([np.zeros(latent.shape[1]), np.cumsum(latent, axis=0, dtype=float)])
+    step, number = _candidates(items, np.append(at, len(items.known))[own], steps)
     lengths = np.array([len(w) for w in items.words])
     spans = _spans(lengths)
     last = np.cumsum(steps)[text]
@@ -492,22 +519,20 @@ def _find_at_once(items: Items, words: np.ndarray, first: np.ndarray) -> list[di
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
     for begin, end in zip(cuts, cuts[1:]):
         at_step, item = step[begin:end], number[begin:end]
-        span = spans[item]
-        around = latent[np.minimum(at_step + span, last[at_step])] - latent[at_step]
-        alike = np.einsum("ij,ij->i", around, items.vectors[item])
-        alike /= np.maximum(np.sqrt(np.einsum("ij,ij->i", around, around)), 1e-12)
-        likely = np.flatnonzero((alike >= LEAST_LATENT) | (held[begin:end] >= REWORDED * lengths[item]))
-        at_step, item, span, alike = at_step[likely], item[likely], span[likely], alike[likely]
-        low, high = starts[at_step], np.minimum(starts[at_step] + span * STRIDE, first[text[at_step] + 1])
-        cosine = _cosines(items, at, low, high, item)
-        near = np.flatnonzero((cosine >= LEAST_COSINE) | (alike >= LEAST_LATENT))
-        at_step, item, cosine, alike = at_step[near], item[near], cosine[near], alike[near]
         # the words around the window count too, and must hold enough of the item's
+        low = np.maximum(first[text[at_step]], starts[at_step] - STRIDE)
+        high = np.minimum(first[text[at_step] + 1], starts[at_step] + (spans[item] + 1) * STRIDE)
+        shared = _shared_words(items, at, low, high, item)
+        near = np.flatnonzero(shared >= min(PARAPHRASED, REWORDED) * lengths[item])
+        if not len(near):
+            continue
+        at_step, item, low, high, shared = at_step[near], item[near], low[near], high[near], shared[near]
+        alike = _likeness(items, words, own, at_step, np.minimum(at_step + spans[item], last[at_step]), item)
+        near = np.flatnonzero(shared >= np.where(alike >= LEAST_LATENT, PARAPHRASED, REWORDED) * lengths[item])
+        at_step, item, low, high, alike = at_step[near], item[near], low[near], high[near], alike[near]
         owner = text[at_step]
-        low = np.maximum(first[owner], starts[at_step] - STRIDE)
-        high = np.minimum(first[owner + 1], starts[at_step] + (span[near] + 1) * STRIDE)
-        least = np.where(alike >= LEAST_LATENT, PARAPHRASED, REWORDED) * lengths[item]
-        for i in np.flatnonzero(_shared_words(items, at, low, high, item) >= least):
+        cosine = _cosines(items, at, starts[at_step], np.minimum(starts[at_step] + spans[item] * STRIDE, first[owner + 1]), item)
+        for i in np.flatnonzero((cosine >= LEAST_COSINE) | (alike >= LEAST_LATENT)):
             share = _is_leak(items, item[i], words[low[i] : high[i]], alike[i])
             if share is not None and share > leaks[owner[i]].get(item[i], {"common": 0})["common"]:
                 leaks[owner[i]][item[i]] = {

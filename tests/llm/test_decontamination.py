@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -148,6 +149,55 @@ def test_only_windows_with_enough_of_an_items_words_are_compared(spark, monkeypa
     assert 0 < len(compared) < 10 and {items.ids[i] for i in compared} == {3}
 
 
+def items_for(spark, benchmark, texts):
+    passages = spark.createDataFrame(benchmark, "item_id long, text string").selectExpr("*", "text AS answer")
+    return decontamination.prepare_items(learn_corpus(spark.createDataFrame([(text,) for text in texts], "text string"), passages), passages)
+
+
+def test_windows_that_only_repeat_an_items_common_words_are_not_compared(spark, monkeypatch):
+    pick = random.Random(12)
+    common, rare = words(pick, 5), words(pick, 3_000)
+
+    def tell(usual, others):
+        return pick.sample([*pick.choices(common, k=usual), *pick.choices(rare, k=others)], usual + others)
+
+    benchmark = [(i, " ".join(tell(14, 26))) for i in range(20)]
+    texts = [tell(220, 180) for _ in range(30)]
+    texts[7][100:140] = benchmark[3][1].split()
+    texts = [" ".join(text) for text in texts]
+    items = items_for(spark, benchmark, texts)
+    compared = []
+    for name in ("_shared_words", "_cosines"):
+        compare = getattr(decontamination, name)
+        monkeypatch.setattr(decontamination, name, lambda *a, compare=compare: compared.extend(a[-1].tolist()) or compare(*a))
+    found = decontamination.find_in_words(items, *words_of(pa.array(texts)))
+    assert [[leak["item_id"] for leak in leaks] for leaks in found] == [[3] if i == 7 else [] for i in range(30)]
+    # of 30,000 pairs of a window and an item
+    assert 0 < len(compared) < 50
+
+
+def test_no_window_with_enough_of_an_items_words_is_missed(spark):
+    pick = random.Random(13)
+    vocabulary = words(pick, 300)
+    often = [1 / (i + 1) for i in range(len(vocabulary))]
+    benchmark = [(i, " ".join(pick.choices(vocabulary, often, k=pick.choice([3, 9, 30, 60])))) for i in range(25)]
+    texts = [" ".join(pick.choices(vocabulary, often, k=STRIDE * pick.randint(1, 30))) for _ in range(40)]
+    items = items_for(spark, benchmark, texts)
+    enough = set()
+    hashes, first = words_of(pa.array(texts))
+    for start, end in zip(first.tolist(), first[1:].tolist()):
+        for item, own in enumerate(items.words):
+            span = STRIDE * int(decontamination._spans(np.array([len(own)]))[0])
+            for at in range(start, end, STRIDE):
+                window = Counter(hashes[max(start, at - STRIDE) : min(end, at + span + STRIDE)].tolist())
+                if (window & Counter(own.tolist())).total() >= decontamination.PARAPHRASED * len(own):
+                    enough.add((at // STRIDE, item))
+    places = np.searchsorted(items.known, hashes)
+    places[~np.isin(hashes, items.known)] = len(items.known)
+    step, item = decontamination._candidates(items, places.reshape(-1, STRIDE), np.diff(first) // STRIDE)
+    assert enough and enough <= set(zip(step.tolist(), item.tolist()))
+
+
 def test_hashes_tell_words_apart_however_long_they_are():
     long = "ab" * 50
     texts = ["One two", f"two {long} ONE", f"{long}a {long}", long[:64], long[:65], ""]
